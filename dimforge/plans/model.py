@@ -5,13 +5,40 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from dimforge.sources.schemas import MILESTONE_STATUS
 
+# Column type names used in the table declarations below.
+_TYPES = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "smallint": ShortType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "decimal(10,2)": DecimalType(10, 2),
+    "decimal(3,2)": DecimalType(3, 2),
+}
+
 
 def _ddl(spec: str) -> StructType:
-    return StructType.fromDDL(spec)
+    """A schema from ``"name type, name type, ..."`` with the type names above."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 _MILESTONE_COLS = ", ".join(f"fk_date_{m} int, fk_time_{m} int" for m in MILESTONE_STATUS)
@@ -97,6 +124,9 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
 NULLABLE = {
     "dim_customer": {"address_id", "status_id", "ssc"},
     "dim_book": {"isbn13", "num_pages", "publication_date"},
+    "fact_order_life_cycle": {
+        f"fk_{kind}_{m}" for m in list(MILESTONE_STATUS)[1:] for kind in ("date", "time")
+    },
 }
 
 DIMENSION_TABLES = [

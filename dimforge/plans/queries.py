@@ -15,6 +15,7 @@ from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import quality as Q
 from dimforge.plans import reports as R
+from dimforge.plans import warehouse as W
 from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimensions
 from dimforge.plans.calendar import dim_date as _dim_date
 from dimforge.plans.calendar import dim_time as _dim_time
@@ -283,3 +284,37 @@ def duplicate_author_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.status_transition_matrix(_src(spark, source_dir))
+
+
+# --- stored warehouse ---------------------------------------------------------------------
+
+
+def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging of the twelve sources with repeats collapsed and conflicts quarantined."""
+    from dimforge.sources.ingest import ingest_sources
+
+    return ingest_sources(spark, source_dir, W.scratch_root(spark, "staging"))
+
+
+def dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.dimension_load(spark, _src(spark, source_dir), W.scratch_root(spark, "dimensions"), DEFAULT_LOAD_TS)
+
+
+def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.fact_load(spark, _src(spark, source_dir), W.scratch_root(spark, "facts"), DEFAULT_LOAD_TS)
+
+
+def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.warehouse_load(spark, _src(spark, source_dir), W.scratch_root(spark, "warehouse"), DEFAULT_LOAD_TS)
+
+
+def warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = W.scratch_root(spark, "rerun")
+    later = DEFAULT_LOAD_TS.replace(day=2)
+    return W.warehouse_rerun(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS, later)
+
+
+def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = W.scratch_root(spark, "integrity")
+    W.warehouse_load(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS)
+    return W.integrity_report(spark, root)

@@ -2,10 +2,11 @@
 
 Parquet files cannot be updated in place, and overwriting a path while reading
 it destroys the data. Each table therefore lives in numbered version folders
-``<root>/<table>/version=<n>``. Spark's file committer writes ``_SUCCESS`` only
-when a job commits, so a folder with that marker is complete; readers always
-take the newest complete version. A load that dies part-way leaves an
-unmarked folder that nobody reads, and the previous version stays current.
+``<root>/<table>/version=<n>``. A version is written first (``stage``), can be
+checked by reading the written files, and becomes visible only when a small
+``_PUBLISHED`` marker is created (``commit``). Readers always take the newest
+published version, so a load that dies part-way leaves an unmarked folder
+that nobody reads, and the previous version stays current.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _PREFIX = "version="
+_MARKER = "_PUBLISHED"
 
 
 class TableStore:
@@ -46,7 +48,7 @@ class TableStore:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX):
                 n = int(name[len(_PREFIX) :])
-                done = fs.exists(self._Path(f"{status.getPath().toString()}/_SUCCESS"))
+                done = fs.exists(self._Path(f"{status.getPath().toString()}/{_MARKER}"))
                 out.append((n, bool(done)))
         return sorted(out)
 
@@ -65,7 +67,7 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._version_path(table, v))
 
-    def publish(
+    def stage(
         self,
         table: str,
         df: DataFrame,
@@ -73,7 +75,7 @@ class TableStore:
         sort_within: list[str] | None = None,
         partition_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` as the next version of ``table``; it becomes current when the job commits.
+        """Write ``df`` as the next, not yet visible, version of ``table`` and return its number.
 
         ``sort_within`` sorts each file by the lookup key so row-group statistics
         let later reads skip data (the role of an index on the key).
@@ -87,6 +89,21 @@ class TableStore:
         writer.parquet(self._version_path(table, version))
         return version
 
+    def read_staged(self, table: str, version: int, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._version_path(table, version))
+
+    def commit(self, table: str, version: int) -> None:
+        """Make a staged version the current one (an atomic marker-file creation)."""
+        fs, p = self._fs(f"{self._version_path(table, version)}/{_MARKER}")
+        fs.create(p, False).close()
+
+    def publish(self, table: str, df: DataFrame, **kwargs) -> int:
+        """Stage and commit in one step."""
+        version = self.stage(table, df, **kwargs)
+        self.commit(table, version)
+        return version
+
     def create_if_missing(self, table: str, schema: StructType) -> bool:
         """Publish an empty first version with the declared types if the table has none."""
         if self.exists(table):
