@@ -70,6 +70,12 @@ def seconds_between(date_a: Column | str, time_a: Column | str, date_b: Column |
     return days * SECONDS_PER_DAY + (_col(time_b) - _col(time_a)).cast("bigint")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The whole clock hour a ``timestamp_ntz`` falls in, as ``timestamp_ntz`` (no time-zone shift)."""
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def line_total(price: Column | str, qty: Column | str, cost: Column | str) -> Column:
     """Price times quantity plus the shipping cost, as an unrounded exact decimal."""
     return _col(price) * _col(qty) + _col(cost)

@@ -1,40 +1,31 @@
 """Dense numbering and running sums in a global order, without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Instead the rows are split into ranges of the leading order column (bounds from
-``approxQuantile``), numbered inside each range with a window partitioned by the
-range, and shifted by the total of all earlier ranges. The range totals are one
-row per range, so the table of offsets has a proven small size and is broadcast.
-The result equals the global numbering, and it does not depend on partitioning.
+Instead the rows are split into fixed-width ranges of the leading order column
+(an integer), numbered inside each range with a window partitioned by the
+range, and shifted by the total of all earlier ranges. Because the leading
+column is an integer key, a range of width ``W`` holds at most ``W`` distinct
+values, which bounds every window. The range totals are one row per non-empty
+range, a small table that is broadcast back. Everything stays lazy: no job
+runs until the caller acts, and the numbering does not depend on partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__range_bucket"
-_LEAD = "__range_lead"
+_RANGE = "__range"
+
+# Width of one numbering range: at most this many distinct leading values share a window.
+DEFAULT_RANGE_WIDTH = 1 << 20
 
-# About this many rows share one numbering window; it bounds the memory of a task.
-DEFAULT_ROWS_PER_RANGE = 1_000_000
+# Rows whose leading value is NULL sort first, in a range of their own.
+_NULL_RANGE = -(1 << 62)
 
 
-def _with_range_buckets(df: DataFrame, lead: str, rows_per_range: int) -> tuple[DataFrame, int]:
-    """Add a range-bucket column whose order follows ``lead``; return the frame and its row count."""
-    n = df.select(lead).count()
-    ranges = max(1, math.ceil(n / rows_per_range))
-    if ranges == 1:
-        return df.withColumn(_BUCKET, F.lit(0.0)), n
-    probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(F.col(lead).cast("double").alias(_LEAD)).approxQuantile(_LEAD, probabilities, 0.25 / ranges)
-    splits = [-math.inf] + sorted(set(bounds)) + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=_LEAD, outputCol=_BUCKET, handleInvalid="keep")
-    staged = df.withColumn(_LEAD, F.col(lead).cast("double"))
-    return bucketizer.transform(staged).drop(_LEAD), n
+def _range_of(lead: Column, width: int) -> Column:
+    return F.coalesce(F.floor(lead / F.lit(width)), F.lit(_NULL_RANGE)).cast("bigint")
 
 
 def ordered_running_sum(
@@ -43,25 +34,25 @@ def ordered_running_sum(
     weight: str | None,
     out: str,
     *,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    range_width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
     """Add ``out`` = running total of ``weight`` (1 per row if None) in the order ``order_by``.
 
-    ``order_by`` must be a total order for the result to be deterministic.
+    ``order_by[0]`` must be an integer column; ``order_by`` must be a total
+    order for the result to be deterministic.
     """
-    lead = order_by[0]
-    bucketed, _ = _with_range_buckets(df, lead, rows_per_range)
+    ranged = df.withColumn(_RANGE, _range_of(F.col(order_by[0]), range_width))
     w_col = F.lit(1).cast("bigint") if weight is None else F.col(weight)
-    inner = Window.partitionBy(_BUCKET).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = bucketed.withColumn("__inner", F.sum(w_col).over(inner))
-    totals = bucketed.groupBy(_BUCKET).agg(F.sum(w_col).alias("__total"))
-    # One row per range: a tiny, bounded table.
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_BUCKET, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
+    inner = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ranged.withColumn("__inner", F.sum(w_col).over(inner))
+    totals = ranged.groupBy(_RANGE).agg(F.sum(w_col).alias("__total"))
+    # One row per non-empty range: a small table, numbered in range order.
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_RANGE, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
     return (
-        numbered.join(F.broadcast(offsets), _BUCKET)
+        numbered.join(F.broadcast(offsets), _RANGE)
         .withColumn(out, F.col("__offset") + F.col("__inner"))
-        .drop(_BUCKET, "__inner", "__offset")
+        .drop(_RANGE, "__inner", "__offset")
     )
 
 
@@ -71,15 +62,16 @@ def assign_surrogate_keys(
     name: str,
     start: int = 0,
     *,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+    range_width: int = DEFAULT_RANGE_WIDTH,
 ) -> DataFrame:
-    """Number the rows ``start + 1 .. start + n`` in the order of ``order_by`` (a unique key).
+    """Number the rows ``start + 1 .. start + n`` in the order of ``order_by`` (a unique integer key).
 
     Used for every surrogate key: a first load numbers from 1, and an upsert
     numbers its new members after the largest stored key.
     """
-    keyed = ordered_running_sum(df, order_by, None, "__rank", rows_per_range=rows_per_range)
-    return keyed.select((F.col("__rank") + F.lit(start)).cast("bigint").alias(name), *[c for c in df.columns if c != name])
+    keyed = ordered_running_sum(df, order_by, None, "__rank", range_width=range_width)
+    rest = [c for c in df.columns if c != name]
+    return keyed.select((F.col("__rank") + F.lit(start)).cast("bigint").alias(name), *rest)
 
 
 def max_key(df: DataFrame | None, name: str) -> int:

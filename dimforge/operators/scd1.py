@@ -14,7 +14,7 @@ def scd1_upsert(
     business_keys: list[str],
     surrogate_key: str,
     *,
-    rows_per_range: int | None = None,
+    range_width: int | None = None,
 ) -> DataFrame:
     """Overwrite changed attributes, add new members, keep absent ones and every stored key.
 
@@ -25,7 +25,7 @@ def scd1_upsert(
     ``incoming``'s columns for a first load).
     """
     columns = [surrogate_key, *[c for c in incoming.columns if c != surrogate_key]]
-    kwargs = {} if rows_per_range is None else {"rows_per_range": rows_per_range}
+    kwargs = {} if range_width is None else {"range_width": range_width}
     if current is None:
         return assign_surrogate_keys(incoming, business_keys, surrogate_key, 0, **kwargs).select(*columns)
     start = max_key(current, surrogate_key)

@@ -44,13 +44,14 @@ def exact_quantile(df: DataFrame, group: list[str], value: str, q: float, out: s
     return vc.where(F.col("cum") >= F.lit(q) * F.col("n")).groupBy(*group).agg(F.min(value).cast("double").alias(out))
 
 
-def min_rank(df: DataFrame, value: str, out: str, descending: bool = False) -> DataFrame:
+def min_rank(df: DataFrame, value: str, out: str, descending: bool = False, scale: int = 0) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a strictly smaller (or larger) ``value``; ties share it.
 
-    Computed on distinct values with a range-bucketed running sum, so no
-    window ever spans the whole table.
+    Computed on distinct values with a range-partitioned running sum, so no
+    window ever spans the whole table. ``scale`` is the number of decimals of
+    ``value``; it is shifted to an exact integer for the ranges.
     """
-    key = F.col(value)
+    key = (F.col(value) * F.lit(10**scale)).cast("bigint")
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__c"))
     counts = counts.withColumn("__order", -key if descending else key)
     ranked = ordered_running_sum(counts, ["__order"], "__c", "__cum")

@@ -28,11 +28,13 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _line(src: Sources, dims: Dimensions) -> DataFrame:
-    return FCT.fact_order_line(src, dims)
+    """The line fact, materialised once (as a published table would be) before reports read it."""
+    return FCT.fact_order_line(src, dims).checkpoint()
 
 
 def _life(src: Sources, dims: Dimensions) -> DataFrame:
-    return FCT.fact_order_life_cycle(src, dims)
+    """The lifecycle snapshot, materialised once before reports read it."""
+    return FCT.fact_order_life_cycle(src, dims).checkpoint()
 
 
 # --- dimensions --------------------------------------------------------------------
@@ -82,7 +84,7 @@ def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return _line(src, order_dimensions(src))
+    return FCT.fact_order_line(src, order_dimensions(src))
 
 
 def fact_order_line_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def lifecycle_open(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_order_life_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return _life(src, order_dimensions(src))
+    return FCT.fact_order_life_cycle(src, order_dimensions(src))
 
 
 def order_date_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -323,9 +323,10 @@ def customer_rfm(line: DataFrame, dims: Dimensions, as_of: _dt.date = _dt.date(2
         F.sum("total_price").cast(REVENUE).alias("monetary"),
     )
     d = F.make_date(_year("__last"), _month("__last"), (F.col("__last") % 100).cast("int"))
-    per = per.withColumn("recency_days", F.datediff(F.lit(as_of), d).cast("int"))
+    # Materialised once: the three rankings below each read it twice.
+    per = per.withColumn("recency_days", F.datediff(F.lit(as_of), d).cast("int")).checkpoint()
     n = per.count()
-    scored = min_rank(min_rank(min_rank(per, "recency_days", "__r", descending=True), "frequency", "__f"), "monetary", "__m")
+    scored = min_rank(min_rank(min_rank(per, "recency_days", "__r", descending=True), "frequency", "__f"), "monetary", "__m", scale=2)
 
     def score(rank: str) -> Column:
         return (F.floor(F.lit(5) * (F.col(rank) - 1) / F.lit(n)) + 1).cast("int")

@@ -18,7 +18,7 @@ from dimforge.operators.stats import exact_median, exact_quantile, min_rank
 def test_surrogate_keys_equal_global_rank_across_ranges(spark):
     ids = random.Random(7).sample(range(1, 10**9), 2000) + [10**12, 10**12 + 1]
     df = spark.createDataFrame([(i, f"x{i}") for i in ids], "bk bigint, v string").repartition(5)
-    keyed = assign_surrogate_keys(df, ["bk"], "sk", 100, rows_per_range=97).collect()
+    keyed = assign_surrogate_keys(df, ["bk"], "sk", 100, range_width=1 << 24).collect()
     got = {r.bk: r.sk for r in keyed}
     want = {bk: 100 + i + 1 for i, bk in enumerate(sorted(ids))}
     assert got == want
@@ -27,7 +27,7 @@ def test_surrogate_keys_equal_global_rank_across_ranges(spark):
 def test_running_sum_with_weights(spark):
     rows = [(i, i % 3) for i in range(50)]
     df = spark.createDataFrame(rows, "k bigint, w bigint")
-    out = {r.k: r.cum for r in ordered_running_sum(df, ["k"], "w", "cum", rows_per_range=7).collect()}
+    out = {r.k: r.cum for r in ordered_running_sum(df, ["k"], "w", "cum", range_width=4).collect()}
     running = 0
     for k, w in rows:
         running += w
