@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.keys import date_key, in_calendar, time_key
+from dimforge.plans import analytics as A
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import quality as Q
@@ -320,3 +321,27 @@ def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFram
     root = W.scratch_root(spark, "integrity")
     W.warehouse_load(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS)
     return W.integrity_report(spark, root)
+
+
+# --- analytics ---------------------------------------------------------------------------------
+
+
+def coauthor_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    return A.coauthor_components(D.dim_book_author(src, D.dim_book(src), D.dim_author(src), DEFAULT_LOAD_TS))
+
+
+def copurchase_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    dims = order_dimensions(src)
+    return A.copurchase_pagerank(R.co_purchased_books(_line(src, dims), dims).checkpoint())
+
+
+def approx_top_books(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.heavy_hitter_books(_src(spark, source_dir)["order_line"])
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    dims = order_dimensions(src)
+    return A.customer_segments(R.customer_rfm(_line(src, dims), dims))
