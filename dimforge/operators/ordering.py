@@ -43,16 +43,19 @@ def ordered_running_sum(
     """
     ranged = df.withColumn(_RANGE, _range_of(F.col(order_by[0]), range_width))
     w_col = F.lit(1).cast("bigint") if weight is None else F.col(weight)
-    inner = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.withColumn("__inner", F.sum(w_col).over(inner))
-    totals = ranged.groupBy(_RANGE).agg(F.sum(w_col).alias("__total"))
+    running = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(_RANGE)
+    # Both windows share one shuffle by range; the range totals are read back from
+    # the same windowed rows, so the input is computed once.
+    numbered = ranged.select("*", F.sum(w_col).over(running).alias("__inner"), F.sum(w_col).over(whole).alias("__total"))
+    totals = numbered.groupBy(_RANGE).agg(F.max("__total").alias("__total"))
     # One row per non-empty range: a small table, numbered in range order.
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_RANGE, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
     return (
         numbered.join(F.broadcast(offsets), _RANGE)
         .withColumn(out, F.col("__offset") + F.col("__inner"))
-        .drop(_RANGE, "__inner", "__offset")
+        .drop(_RANGE, "__inner", "__total", "__offset")
     )
 
 

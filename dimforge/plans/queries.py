@@ -15,6 +15,7 @@ from dimforge.plans import analytics as A
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import quality as Q
+from dimforge.plans import models as M
 from dimforge.plans import reports as R
 from dimforge.plans import warehouse as W
 from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimensions
@@ -345,3 +346,26 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     dims = order_dimensions(src)
     return A.customer_segments(R.customer_rfm(_line(src, dims), dims))
+
+
+# --- models ------------------------------------------------------------------------------------
+
+
+def _model_inputs(spark: SparkSession, source_dir: str):
+    src = _src(spark, source_dir)
+    dims = order_dimensions(src)
+    return _line(src, dims), _life(src, dims), src["cust_order"], dims
+
+
+def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.delivery_duration_model(*_model_inputs(spark, source_dir))
+
+
+def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.return_propensity_model(*_model_inputs(spark, source_dir))
+
+
+def book_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    dims = order_dimensions(src)
+    return M.book_recommendations(_line(src, dims), dims)
