@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -161,8 +162,21 @@ def required_columns(table: str) -> list[str]:
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select the table's columns in declared order, cast to the declared types."""
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in WAREHOUSE_SCHEMAS[table].fields])
+    """Select the table's columns in declared order, cast to the declared types.
+
+    A nullable column the frame does not have is filled with NULL, as an
+    ``INSERT`` naming only some columns would; a missing required column fails.
+    """
+    present = set(df.columns)
+    cols = []
+    for f in WAREHOUSE_SCHEMAS[table].fields:
+        if f.name in present:
+            cols.append(df[f.name].cast(f.dataType).alias(f.name))
+        elif f.name in NULLABLE.get(table, set()):
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        else:
+            raise ValueError(f"{table}: required column {f.name} is missing")
+    return df.select(*cols)
 
 
 @dataclass

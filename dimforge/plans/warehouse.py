@@ -187,7 +187,8 @@ class WarehouseLoader:
 
     def publish(self, table: str, df: DataFrame, quarantined: int = 0) -> DataFrame:
         """Stage the new complete version, check it, then make it current."""
-        version = self.store.stage(table, conform(df, table), sort_within=BUSINESS_KEYS[table])
+        bk = BUSINESS_KEYS[table]
+        version = self.store.stage(table, conform(df, table), sort_within=bk, bloom_filter=bk[:1])
         staged = self.store.read_staged(table, version, WAREHOUSE_SCHEMAS[table])
         checks = table_violations(table, staged, self._parents())
         bad = checks.where(F.col("check_name").isin(*self.enforced) & (F.col("violations") > 0)).collect()

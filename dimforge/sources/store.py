@@ -74,16 +74,21 @@ class TableStore:
         *,
         sort_within: list[str] | None = None,
         partition_by: list[str] | None = None,
+        bloom_filter: list[str] | None = None,
     ) -> int:
         """Write ``df`` as the next, not yet visible, version of ``table`` and return its number.
 
         ``sort_within`` sorts each file by the lookup key so row-group statistics
-        let later reads skip data (the role of an index on the key).
+        let later reads skip data, and ``bloom_filter`` writes Parquet bloom
+        filters for point lookups on those columns (together, the role of an
+        index on the key).
         """
         existing = self.versions(table)
         version = (existing[-1][0] + 1) if existing else 1
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         writer = out.write.mode("errorifexists")
+        for col in bloom_filter or []:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{col}", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._version_path(table, version))

@@ -108,3 +108,60 @@ def test_fourth_author_gives_quarter_weights(spark):
     dims = build_dimensions(fixture.sources(spark, author=rows))
     weights = {r.author_bk: r.weighting_factor for r in dims.book_author.where("book_bk = 60").collect()}
     assert weights == {1: Decimal("0.25"), 2: Decimal("0.25"), 3: Decimal("0.25"), 4: Decimal("0.25")}
+
+
+def test_repeated_line_fails_the_load(spark):
+    from decimal import Decimal as Dec
+
+    import pytest
+
+    lines = fixture.ROWS["order_line"] + [(1, 1, 50, Dec("20.00"))]
+    src = fixture.sources(spark, order_line=lines)
+    with pytest.raises(ValueError):
+        FCT.fact_order_line_build(src, build_dimensions(src))
+
+
+def test_seeded_violations_are_found(spark):
+    from dimforge.plans import quality as Q
+
+    links = fixture.ROWS["customer_address"] + [(99, 101, 1)]
+    customers = [(7, "Sam", "Lee", None)] + fixture.ROWS["store_customer"][1:]
+    addresses = [(101, "1" * 21, "Oak", "Alpha", 1)] + fixture.ROWS["address"][1:]
+    src = fixture.sources(spark, customer_address=links, store_customer=customers, address=addresses)
+    orphans = {(r.table_name, r.column_name, r.missing_value) for r in Q.source_orphans(src).collect()}
+    assert ("customer_address", "customer_id", 99) in orphans
+    dims = build_dimensions(src)
+    tables = {"dim_customer": dims.customer, "dim_address": dims.address}
+    nulls = {(r.table_name, r.column_name): r.null_count for r in Q.dimension_null_counts(tables).collect()}
+    assert nulls[("dim_customer", "email")] == 1
+    long = {(r.table_name, r.column_name, r.business_key, r.length) for r in Q.dimension_overlong_text(tables).collect()}
+    assert long == {("dim_address", "street_number", 101, 21)}
+
+
+def test_keying_error_price_is_rejected_as_overflow(spark):
+    from decimal import Decimal as Dec
+
+    lines = [(1, 1, 50, Dec("99999999.99"))] + fixture.ROWS["order_line"][1:]
+    src = fixture.sources(spark, order_line=lines)
+    _, rejects = FCT.fact_order_line_build(src, build_dimensions(src))
+    assert {r.line_id: r.reason for r in rejects.collect()}[1] == "overflow"
+
+
+def test_ship_method_upsert_keeps_keys_and_frozen_costs(spark):
+    from decimal import Decimal as Dec
+
+    from dimforge.plans import dimensions as Dm
+
+    src = fixture.sources(spark)
+    dims = build_dimensions(src)
+    stored_ship = spark.createDataFrame(dims.ship_method.collect(), dims.ship_method.schema)
+    fact1 = FCT.fact_order_line(src, dims)
+    stored_fact = spark.createDataFrame(fact1.collect(), fact1.schema)
+    methods = [(10, "Standard", Dec("6.00")), (20, "Express", Dec("10.00")), (5, "Pickup", Dec("0.00"))]
+    src2 = fixture.sources(spark, shipping_method=methods)
+    ship2 = {r.method_id_bk: (r.method_key_pk, r.cost) for r in Dm.dim_ship_method(src2, stored_ship).collect()}
+    assert ship2 == {10: (1, Dec("6.00")), 20: (2, Dec("10.00")), 5: (3, Dec("0.00"))}
+    dims2 = build_dimensions(src2)
+    dims2.ship_method = Dm.dim_ship_method(src2, stored_ship)
+    fact2 = {r.order_line_bk: r.ship_method_cost for r in FCT.fact_order_line(src2, dims2, stored_fact).collect()}
+    assert fact2[1] == Dec("4.50")
