@@ -124,7 +124,8 @@ def fact_order_line_build(
     A repeated ``line_id`` in the input fails the job.
     """
     ensure_unique(src["order_line"], ["line_id"], "order_line")
-    lines = classified_lines(src, dims)
+    # Computed once and stored: accepted lines, rejects and key numbering all read it.
+    lines = classified_lines(src, dims).checkpoint()
     grain = BUSINESS_KEYS["fact_order_line"]
     accepted = anti_join_new_rows(lines.where(F.col("reason").isNull()), current, grain)
     rejects = lines.where(F.col("reason").isNotNull()).select(
@@ -194,7 +195,7 @@ def _keyed_snapshot(rows: DataFrame, start: int) -> DataFrame:
 
 def lifecycle_open(src: Sources, dims: Dimensions) -> DataFrame:
     """Open snapshot rows: buyer, method and received time; all later milestones NULL."""
-    rows = lifecycle_rows(src, dims, {"ordered_received": MILESTONE_STATUS["ordered_received"]})
+    rows = lifecycle_rows(src, dims, {"ordered_received": MILESTONE_STATUS["ordered_received"]}).checkpoint()
     return _keyed_snapshot(rows, 0)
 
 
@@ -205,7 +206,8 @@ def fact_order_life_cycle(src: Sources, dims: Dimensions, current: DataFrame | N
     ones from the whole history; orders not yet stored are opened with their
     whole history and keyed after the largest stored key.
     """
-    fresh = lifecycle_rows(src, dims)
+    # One pass over the history, stored once; numbering and merging read the stored rows.
+    fresh = lifecycle_rows(src, dims).checkpoint()
     if current is None:
         snap = _keyed_snapshot(fresh, 0)
     else:
