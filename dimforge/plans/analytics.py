@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.plans.runtime import materialize
+
 # The per-partition summary below runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,16 +22,11 @@ def coauthor_components(bridge: DataFrame, max_rounds: int = 100) -> DataFrame:
     so no author pairs are ever listed, however many authors a book has. Each
     round is two aggregations; the loop stops when no label changes.
     """
-    links = bridge.select(F.col("book_bk").alias("book"), F.col("author_bk").alias("author")).distinct().checkpoint()
-    labels = links.select("author").distinct().withColumn("label", F.col("author")).checkpoint()
+    links = materialize(bridge.select(F.col("book_bk").alias("book"), F.col("author_bk").alias("author")).distinct())
+    labels = materialize(links.select("author").distinct().withColumn("label", F.col("author")))
     for _ in range(max_rounds):
         book_label = links.join(labels, "author").groupBy("book").agg(F.min("label").alias("label"))
-        new = (
-            links.join(book_label, "book")
-            .groupBy("author")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
+        new = materialize(links.join(book_label, "book").groupBy("author").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "author").where("label <> old").limit(1).count()
         labels = new
         if changed == 0:
@@ -52,20 +49,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst"), F.col("w").cast("double").alias("w")))
     )
     out_weight = directed.groupBy("src").agg(F.sum("w").alias("total_w"))
-    transitions = directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint()
+    transitions = materialize(directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
     nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
         contrib = (
             transitions.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
         )
-        new = (
-            nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+        new = materialize(
+            nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
+            )
         )
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
@@ -112,7 +109,7 @@ def heavy_hitter_books(order_line: DataFrame, share: float = 0.01, slack: float
     summaries = order_line.select("book_id").where(F.col("book_id").isNotNull()).mapInPandas(
         lambda it: _misra_gries(it, k), "book_id bigint, c bigint"
     )
-    merged = summaries.groupBy("book_id").agg(F.sum("c").alias("c")).checkpoint()
+    merged = materialize(summaries.groupBy("book_id").agg(F.sum("c").alias("c")))
     n = merged.where(F.col("book_id").isNull()).first()["c"] or 0
     counters = merged.where(F.col("book_id").isNotNull())
     top = counters.orderBy(F.col("c").desc()).limit(k + 1).collect()

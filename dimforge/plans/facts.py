@@ -11,6 +11,7 @@ from dimforge.operators.ordering import assign_surrogate_keys, max_key
 from dimforge.operators.snapshot import fill_open_milestones, milestone_keys, milestone_times
 from dimforge.plans.dimensions import ensure_unique
 from dimforge.plans.model import BUSINESS_KEYS, Dimensions, conform
+from dimforge.plans.runtime import materialize
 from dimforge.sources.reader import Sources
 from dimforge.sources.schemas import MILESTONE_STATUS
 
@@ -125,7 +126,7 @@ def fact_order_line_build(
     """
     ensure_unique(src["order_line"], ["line_id"], "order_line")
     # Computed once and stored: accepted lines, rejects and key numbering all read it.
-    lines = classified_lines(src, dims).checkpoint()
+    lines = materialize(classified_lines(src, dims))
     grain = BUSINESS_KEYS["fact_order_line"]
     accepted = anti_join_new_rows(lines.where(F.col("reason").isNull()), current, grain)
     rejects = lines.where(F.col("reason").isNotNull()).select(
@@ -195,7 +196,7 @@ def _keyed_snapshot(rows: DataFrame, start: int) -> DataFrame:
 
 def lifecycle_open(src: Sources, dims: Dimensions) -> DataFrame:
     """Open snapshot rows: buyer, method and received time; all later milestones NULL."""
-    rows = lifecycle_rows(src, dims, {"ordered_received": MILESTONE_STATUS["ordered_received"]}).checkpoint()
+    rows = materialize(lifecycle_rows(src, dims, {"ordered_received": MILESTONE_STATUS["ordered_received"]}))
     return _keyed_snapshot(rows, 0)
 
 
@@ -207,7 +208,7 @@ def fact_order_life_cycle(src: Sources, dims: Dimensions, current: DataFrame | N
     whole history and keyed after the largest stored key.
     """
     # One pass over the history, stored once; numbering and merging read the stored rows.
-    fresh = lifecycle_rows(src, dims).checkpoint()
+    fresh = materialize(lifecycle_rows(src, dims))
     if current is None:
         snap = _keyed_snapshot(fresh, 0)
     else:

@@ -22,6 +22,7 @@ from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimens
 from dimforge.plans.calendar import dim_date as _dim_date
 from dimforge.plans.calendar import dim_time as _dim_time
 from dimforge.plans.model import Dimensions
+from dimforge.plans.runtime import materialize
 from dimforge.sources.reader import Sources
 
 
@@ -31,12 +32,12 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 def _line(src: Sources, dims: Dimensions) -> DataFrame:
     """The line fact, materialised once (as a published table would be) before reports read it."""
-    return FCT.fact_order_line(src, dims).checkpoint()
+    return materialize(FCT.fact_order_line(src, dims))
 
 
 def _life(src: Sources, dims: Dimensions) -> DataFrame:
     """The lifecycle snapshot, materialised once before reports read it."""
-    return FCT.fact_order_life_cycle(src, dims).checkpoint()
+    return materialize(FCT.fact_order_life_cycle(src, dims))
 
 
 # --- dimensions --------------------------------------------------------------------
@@ -335,7 +336,7 @@ def coauthor_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def copurchase_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     dims = order_dimensions(src)
-    return A.copurchase_pagerank(R.co_purchased_books(_line(src, dims), dims).checkpoint())
+    return A.copurchase_pagerank(materialize(R.co_purchased_books(_line(src, dims), dims)))
 
 
 def approx_top_books(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from dimforge.functions.keys import keys_to_timestamp, seconds_between
 from dimforge.operators.lookup import pick_one_per_group
 from dimforge.operators.stats import exact_median, min_rank
 from dimforge.plans.model import Dimensions
+from dimforge.plans.runtime import materialize
 from dimforge.sources.schemas import MILESTONE_NAMES, MILESTONE_STATUS
 
 REVENUE = "decimal(20,2)"
@@ -324,7 +325,7 @@ def customer_rfm(line: DataFrame, dims: Dimensions, as_of: _dt.date = _dt.date(2
     )
     d = F.make_date(_year("__last"), _month("__last"), (F.col("__last") % 100).cast("int"))
     # Materialised once: the three rankings below each read it twice.
-    per = per.withColumn("recency_days", F.datediff(F.lit(as_of), d).cast("int")).checkpoint()
+    per = materialize(per.withColumn("recency_days", F.datediff(F.lit(as_of), d).cast("int")))
     n = per.count()
     scored = min_rank(min_rank(min_rank(per, "recency_days", "__r", descending=True), "frequency", "__f"), "monetary", "__m", scale=2)
 

@@ -11,7 +11,6 @@ run that stops part-way can simply be started again.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,7 @@ from dimforge.plans.model import (
     conform,
     required_columns,
 )
+from dimforge.plans.runtime import scratch_root
 from dimforge.sources.reader import Sources
 from dimforge.sources.store import TableStore
 
@@ -40,18 +40,6 @@ class IntegrityError(RuntimeError):
     """A staged table broke a rule; it was not published."""
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    """A new folder for stored tables under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
-    which a cluster points at shared storage that survives losing an executor.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return f"{base.rstrip('/')}/dimforge-{name}-{uuid.uuid4().hex[:12]}"
-
-
 # Foreign keys of the published tables: (table, column, parent table, parent column).
 WAREHOUSE_REFERENCES = [
     ("dim_customer", "address_id", "dim_address", "address_bk"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.plans.runtime import materialize
 from dimforge.sources.reader import read_source
 from dimforge.sources.schemas import SOURCE_KEYS
 from dimforge.sources.store import TableStore
@@ -45,7 +46,7 @@ def classify_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 def ingest_table(spark: SparkSession, location: str, table: str, store: TableStore) -> DataFrame:
     """Stage one source table and return its one-row summary."""
     df = read_source(spark, location, table)
-    classified = classify_rows(df, SOURCE_KEYS[table]).checkpoint()
+    classified = materialize(classify_rows(df, SOURCE_KEYS[table]))
     cols = df.columns
     store.publish(table, classified.where(F.col("__status") == "kept").select(*cols))
     quarantined = classified.where(F.col("__status") != "kept")
