@@ -31,13 +31,13 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _line(src: Sources, dims: Dimensions) -> DataFrame:
-    """The line fact, materialised once (as a published table would be) before reports read it."""
-    return materialize(FCT.fact_order_line(src, dims))
+    """The line fact for reports (its join is stored once inside the build)."""
+    return FCT.fact_order_line(src, dims)
 
 
 def _life(src: Sources, dims: Dimensions) -> DataFrame:
-    """The lifecycle snapshot, materialised once before reports read it."""
-    return materialize(FCT.fact_order_life_cycle(src, dims))
+    """The lifecycle snapshot for reports (its history pass is stored once inside the build)."""
+    return FCT.fact_order_life_cycle(src, dims)
 
 
 # --- dimensions --------------------------------------------------------------------
