@@ -48,35 +48,95 @@ def _with_period(line: DataFrame) -> DataFrame:
 # --- sales -----------------------------------------------------------------------
 
 
+# Calendar columns each reporting period groups by.
+PERIODS = {
+    "day": ["year", "month", "day"],
+    "month": ["year", "month"],
+    "quarter": ["year", "quarter"],
+    "year": ["year"],
+}
+
+
+def _period_columns(line: DataFrame, period: str) -> DataFrame:
+    out = line.withColumn("year", _year())
+    if period in ("month", "day"):
+        out = out.withColumn("month", _month())
+    if period == "day":
+        out = out.withColumn("day", (F.col("fk_date") % 100).cast("int"))
+    if period == "quarter":
+        out = out.withColumn("quarter", (F.floor((_month() - 1) / 3) + 1).cast("int"))
+    return out
+
+
+def _in_range(line: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
+    """Lines whose date key lies in ``[start, end]`` (either bound optional); keys compare as integers."""
+    if start is not None:
+        line = line.where(F.col("fk_date") >= start.year * 10000 + start.month * 100 + start.day)
+    if end is not None:
+        line = line.where(F.col("fk_date") <= end.year * 10000 + end.month * 100 + end.day)
+    return line
+
+
+def sales_by(
+    line: DataFrame,
+    dims: Dimensions,
+    by: str,
+    period: str = "month",
+    start: _dt.date | None = None,
+    end: _dt.date | None = None,
+) -> DataFrame:
+    """Units, distinct orders and revenue per ``by`` (book, author, language or publisher) and period.
+
+    ``period`` is day, month, quarter or year; ``start`` and ``end`` limit the
+    order dates. Authors get full credit for every co-written line, so author
+    totals exceed the line fact. Lines are aggregated on surrogate keys first
+    and descriptive columns are joined to the aggregate.
+    """
+    cols = PERIODS[period]
+    lines = _period_columns(_in_range(line, start, end), period)
+    if by == "book":
+        agg = lines.groupBy("fk_book", *cols).agg(*_sales_measures())
+        books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"), "title")
+        return agg.join(books, "fk_book").select("book_id", "title", *cols, "units", "orders", "revenue")
+    if by == "author":
+        per_book_order = lines.groupBy("fk_book", "order_id_bk", *cols).agg(
+            F.sum("qty").alias("u"), F.sum("total_price").alias("r")
+        )
+        bridge = dims.book_author.select(F.col("book_key_fk").alias("fk_book"), "author_key_fk")
+        agg = (
+            per_book_order.join(bridge, "fk_book")
+            .groupBy("author_key_fk", *cols)
+            .agg(
+                F.sum("u").cast("bigint").alias("units"),
+                F.count_distinct("order_id_bk").alias("orders"),
+                F.sum("r").cast(REVENUE).alias("revenue"),
+            )
+        )
+        authors = dims.author.select(
+            F.col("author_pk").alias("author_key_fk"), F.col("author_bk").alias("author_id"), "author_name"
+        )
+        return agg.join(authors, "author_key_fk").select("author_id", "author_name", *cols, "units", "orders", "revenue")
+    if by == "language":
+        agg = _book_attribute(lines, dims, ["language_id"]).groupBy("language_id", *cols).agg(*_sales_measures())
+        langs = dims.book.select("language_id", "language_code", "language_name").dropDuplicates(["language_id"])
+        return agg.join(langs, "language_id").select(
+            "language_id", "language_code", "language_name", *cols, "units", "orders", "revenue"
+        )
+    if by == "publisher":
+        agg = _book_attribute(lines, dims, ["publisher_id"]).groupBy("publisher_id", *cols).agg(*_sales_measures())
+        pubs = dims.book.select("publisher_id", "publisher_name").dropDuplicates(["publisher_id"])
+        return agg.join(pubs, "publisher_id").select("publisher_id", "publisher_name", *cols, "units", "orders", "revenue")
+    raise ValueError(f"unknown grouping {by!r}")
+
+
 def sales_by_book(line: DataFrame, dims: Dimensions) -> DataFrame:
     """Units, distinct orders and revenue per book and calendar month."""
-    agg = _with_period(line).groupBy("fk_book", "year", "month").agg(*_sales_measures())
-    books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"), "title")
-    return agg.join(books, "fk_book").select("book_id", "title", "year", "month", "units", "orders", "revenue")
+    return sales_by(line, dims, "book", "month")
 
 
 def sales_by_author(line: DataFrame, dims: Dimensions) -> DataFrame:
-    """Units, orders and revenue per author and month; every co-author gets full credit.
-
-    Lines are first reduced to one row per book, order and month, then fanned
-    out over the bridge, so the fan-out multiplies aggregated rows only.
-    """
-    per_book_order = (
-        _with_period(line)
-        .groupBy("fk_book", "order_id_bk", "year", "month")
-        .agg(F.sum("qty").alias("u"), F.sum("total_price").alias("r"))
-    )
-    bridge = dims.book_author.select(F.col("book_key_fk").alias("fk_book"), "author_key_fk")
-    fanned = per_book_order.join(bridge, "fk_book")
-    agg = fanned.groupBy("author_key_fk", "year", "month").agg(
-        F.sum("u").cast("bigint").alias("units"),
-        F.count_distinct("order_id_bk").alias("orders"),
-        F.sum("r").cast(REVENUE).alias("revenue"),
-    )
-    authors = dims.author.select(F.col("author_pk").alias("author_key_fk"), F.col("author_bk").alias("author_id"), "author_name")
-    return agg.join(authors, "author_key_fk").select(
-        "author_id", "author_name", "year", "month", "units", "orders", "revenue"
-    )
+    """Units, orders and revenue per author and month; every co-author gets full credit."""
+    return sales_by(line, dims, "author", "month")
 
 
 def _book_attribute(line: DataFrame, dims: Dimensions, attrs: list[str]) -> DataFrame:
@@ -86,27 +146,12 @@ def _book_attribute(line: DataFrame, dims: Dimensions, attrs: list[str]) -> Data
 
 def sales_by_language(line: DataFrame, dims: Dimensions) -> DataFrame:
     """Units, orders and revenue per book language (by id) and month."""
-    agg = (
-        _with_period(_book_attribute(line, dims, ["language_id"]))
-        .groupBy("language_id", "year", "month")
-        .agg(*_sales_measures())
-    )
-    langs = dims.book.select("language_id", "language_code", "language_name").dropDuplicates(["language_id"])
-    return agg.join(langs, "language_id").select(
-        "language_id", "language_code", "language_name", "year", "month", "units", "orders", "revenue"
-    )
+    return sales_by(line, dims, "language", "month")
 
 
 def sales_by_publisher(line: DataFrame, dims: Dimensions) -> DataFrame:
     """Units, orders and revenue per publisher and year."""
-    agg = (
-        _book_attribute(line, dims, ["publisher_id"])
-        .withColumn("year", _year())
-        .groupBy("publisher_id", "year")
-        .agg(*_sales_measures())
-    )
-    pubs = dims.book.select("publisher_id", "publisher_name").dropDuplicates(["publisher_id"])
-    return agg.join(pubs, "publisher_id").select("publisher_id", "publisher_name", "year", "units", "orders", "revenue")
+    return sales_by(line, dims, "publisher", "year")
 
 
 def sales_by_weekday_hour(line: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:

@@ -105,3 +105,24 @@ def test_isbn_classification(spark):
     status, norm = isbn13_status(F.col("isbn13"))
     got = [(r.s, r.n) for r in df.select(status.alias("s"), norm.alias("n")).collect()]
     assert got == [(s, n) for _, s, n in cases]
+
+
+def test_sales_by_period_and_range_add_up(spark, data_root):
+    import os
+
+    from dimforge.plans import facts as FCT
+    from dimforge.plans import reports as R
+    from dimforge.plans.build import build_dimensions
+    from dimforge.sources import Sources
+
+    src = Sources(spark, os.path.join(data_root, "sf0.001"))
+    dims = build_dimensions(src)
+    line = FCT.fact_order_line(src, dims)
+    total = line.agg(F.sum("total_price")).first()[0]
+    for period in ("day", "month", "quarter", "year"):
+        by_pub = R.sales_by(line, dims, "publisher", period)
+        assert by_pub.agg(F.sum("revenue")).first()[0] == total
+    y2023 = R.sales_by(line, dims, "book", "year", dt.date(2023, 1, 1), dt.date(2023, 12, 31))
+    assert {r.year for r in y2023.collect()} <= {2023}
+    want = line.where("fk_date BETWEEN 20230101 AND 20231231").agg(F.sum("total_price")).first()[0]
+    assert y2023.agg(F.sum("revenue")).first()[0] == want
