@@ -78,7 +78,7 @@ def assign_surrogate_keys(
 
 
 def max_key(df: DataFrame | None, name: str) -> int:
-    """Largest stored surrogate key, 0 for an empty or missing table (one scalar to the driver)."""
+    """Largest stored surrogate key, 0 for an empty or missing table (one scalar to the Spark driver)."""
     if df is None:
         return 0
     value = df.agg(F.max(name)).first()[0]

@@ -13,6 +13,7 @@ def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
 
+# Made-up rows for the tests: names, emails and ISBNs are invented.
 ROWS = {
     "shipping_method": [(10, "Standard", Decimal("4.50")), (20, "Express", Decimal("10.00"))],
     "nation": [(1, "North", 0), (2, "South", 0)],

@@ -93,6 +93,7 @@ def test_exact_median_quantile_and_min_rank(spark):
 
 
 def test_isbn_classification(spark):
+    # Made-up ISBN strings, some deliberately malformed.
     cases = [
         ("978-0-306-40615-7", "valid", "9780306406157"),
         ("9780306406158", "bad_check_digit", "9780306406158"),

@@ -52,6 +52,7 @@ def test_hourly_counts_drop_late_events(spark):
     root = tempfile.mkdtemp(prefix="/tmp/run-")
     folder, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
     t = dt.datetime.fromisoformat
+    # Made-up status events: two on time, one exactly at the deadline, one a second late.
     rows = [
         (1, 1, 1, t("2024-01-01 10:15:00"), t("2024-01-01 10:16:00")),
         (2, 2, 1, t("2024-01-01 10:45:00"), t("2024-01-01 10:46:00")),
