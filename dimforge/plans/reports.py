@@ -41,6 +41,17 @@ def _sales_measures() -> list[Column]:
     ]
 
 
+def _per_order(line: DataFrame) -> DataFrame:
+    """One row per order with its order-level keys and revenue.
+
+    Method, date, time, address and buyer are the order's, so a report that
+    groups by them counts orders with a plain count instead of a distinct count.
+    """
+    return line.groupBy("order_id_bk", "fk_ship_method", "fk_date", "fk_time", "fk_address", "fk_customer").agg(
+        F.sum("total_price").alias("total_price")
+    )
+
+
 def _with_period(line: DataFrame) -> DataFrame:
     return line.withColumn("year", _year()).withColumn("month", _month())
 
@@ -163,25 +174,32 @@ def sales_by_weekday_hour(line: DataFrame, dim_date: DataFrame, dim_time: DataFr
     d = F.broadcast(dim_date.select(F.col("date_sk").alias("fk_date"), "iso_weekday"))
     t = F.broadcast(dim_time.select(F.col("time_sk").alias("fk_time"), "hour"))
     return (
-        line.join(d, "fk_date")
+        _per_order(line)
+        .join(d, "fk_date")
         .join(t, "fk_time")
         .groupBy("iso_weekday", "hour")
-        .agg(F.count_distinct("order_id_bk").alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue"))
     )
 
 
 def geo_sales(line: DataFrame, dims: Dimensions) -> DataFrame:
-    """Revenue, orders and customers per destination city, country subtotals and a grand total."""
+    """Revenue, orders and customers per destination city, country subtotals and a grand total.
+
+    Lines are first reduced to one row per order (an order has one destination
+    and one buyer), so the rollup expands orders rather than lines and only the
+    customer count needs a distinct aggregate.
+    """
     addr = dims.address.select(F.col("address_pk").alias("fk_address"), "country_name", "city")
-    rolled = (
-        line.join(addr, "fk_address")
-        .rollup("country_name", "city")
-        .agg(
-            F.grouping_id().alias("gid"),
-            F.sum("total_price").cast(REVENUE).alias("revenue"),
-            F.count_distinct("order_id_bk").alias("orders"),
-            F.count_distinct("fk_customer").alias("customers"),
-        )
+    per_order = (
+        line.groupBy("order_id_bk", "fk_address", "fk_customer")
+        .agg(F.sum("total_price").alias("__rev"))
+        .join(addr, "fk_address")
+    )
+    rolled = per_order.rollup("country_name", "city").agg(
+        F.grouping_id().alias("gid"),
+        F.sum("__rev").cast(REVENUE).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("fk_customer").alias("customers"),
     )
     level = F.when(F.col("gid") == 0, "city").when(F.col("gid") == 1, "country").otherwise("total")
     return rolled.select(level.alias("level"), "country_name", "city", "revenue", "orders", "customers")
@@ -214,8 +232,8 @@ def book_sales_running_total(line: DataFrame, dims: Dimensions) -> DataFrame:
 
 def monthly_revenue_growth(line: DataFrame) -> DataFrame:
     """Revenue and orders per month with the change against the calendar month before."""
-    monthly = _with_period(line).groupBy("year", "month").agg(
-        F.count_distinct("order_id_bk").alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue")
+    monthly = _with_period(_per_order(line)).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue")
     )
     monthly = monthly.withColumn("__m", F.col("year") * 12 + F.col("month") - 1)
     prev = monthly.select((F.col("__m") + 1).alias("__m"), F.col("revenue").alias("prev_revenue"))
@@ -685,9 +703,9 @@ def drill_across(line: DataFrame, life: DataFrame, dims: Dimensions) -> DataFram
     """Both facts side by side per ship method and month; each side is aggregated alone first."""
     meth = dims.ship_method.select(F.col("method_key_pk").alias("__mk"), F.col("method_id_bk").alias("method_id"))
     ls = (
-        _with_period(line)
+        _with_period(_per_order(line))
         .groupBy(F.col("fk_ship_method").alias("__mk"), "year", "month")
-        .agg(F.count_distinct("order_id_bk").alias("line_orders"), F.sum("total_price").cast(REVENUE).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("line_orders"), F.sum("total_price").cast(REVENUE).alias("revenue"))
         .join(F.broadcast(meth), "__mk")
         .drop("__mk")
     )
