@@ -6,8 +6,8 @@ Instead the rows are split into fixed-width ranges of the leading order column
 range, and shifted by the total of all earlier ranges. Because the leading
 column is an integer key, a range of width ``W`` holds at most ``W`` distinct
 values, which bounds every window. The range totals are one row per non-empty
-range, a small table that is broadcast back. Everything stays lazy: no job
-runs until the caller acts, and the numbering does not depend on partitioning.
+range, joined back to the rows. Everything stays lazy: no job runs until the
+caller acts, and the numbering does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -49,11 +49,14 @@ def ordered_running_sum(
     # the same windowed rows, so the input is computed once.
     numbered = ranged.select("*", F.sum(w_col).over(running).alias("__inner"), F.sum(w_col).over(whole).alias("__total"))
     totals = numbered.groupBy(_RANGE).agg(F.max("__total").alias("__total"))
-    # One row per non-empty range: a small table, numbered in range order.
+    # One row per non-empty range, numbered in range order. It is small for ordinary
+    # ids, but its size depends on how sparse the keys are, so it is not hinted:
+    # the windowed rows are already partitioned by range and are not shuffled again,
+    # and adaptive execution broadcasts the offsets when their measured size allows.
     before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_RANGE, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset"))
     return (
-        numbered.join(F.broadcast(offsets), _RANGE)
+        numbered.join(offsets, _RANGE)
         .withColumn(out, F.col("__offset") + F.col("__inner"))
         .drop(_RANGE, "__inner", "__total", "__offset")
     )
