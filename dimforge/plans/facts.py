@@ -15,19 +15,6 @@ from dimforge.plans.runtime import materialize
 from dimforge.sources.reader import Sources
 from dimforge.sources.schemas import MILESTONE_STATUS
 
-# Reasons a line is rejected, in the order they are tested.
-REJECT_REASONS = [
-    "no_order",
-    "no_book",
-    "no_customer",
-    "no_ship_method",
-    "no_address",
-    "no_date",
-    "null_price",
-    "overflow",
-]
-
-
 def _missing(flag: str) -> Column:
     return ~F.coalesce(F.col(flag), F.lit(False))
 

@@ -22,7 +22,7 @@ from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimens
 from dimforge.plans.calendar import dim_date as _dim_date
 from dimforge.plans.calendar import dim_time as _dim_time
 from dimforge.plans.model import Dimensions
-from dimforge.plans.runtime import materialize
+from dimforge.plans.runtime import materialize, scratch_root
 from dimforge.sources.reader import Sources
 
 
@@ -298,29 +298,29 @@ def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed staging of the twelve sources with repeats collapsed and conflicts quarantined."""
     from dimforge.sources.ingest import ingest_sources
 
-    return ingest_sources(spark, source_dir, W.scratch_root(spark, "staging"))
+    return ingest_sources(spark, source_dir, scratch_root(spark, "staging"))
 
 
 def dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.dimension_load(spark, _src(spark, source_dir), W.scratch_root(spark, "dimensions"), DEFAULT_LOAD_TS)
+    return W.dimension_load(spark, _src(spark, source_dir), scratch_root(spark, "dimensions"), DEFAULT_LOAD_TS)
 
 
 def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.fact_load(spark, _src(spark, source_dir), W.scratch_root(spark, "facts"), DEFAULT_LOAD_TS)
+    return W.fact_load(spark, _src(spark, source_dir), scratch_root(spark, "facts"), DEFAULT_LOAD_TS)
 
 
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.warehouse_load(spark, _src(spark, source_dir), W.scratch_root(spark, "warehouse"), DEFAULT_LOAD_TS)
+    return W.warehouse_load(spark, _src(spark, source_dir), scratch_root(spark, "warehouse"), DEFAULT_LOAD_TS)
 
 
 def warehouse_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = W.scratch_root(spark, "rerun")
+    root = scratch_root(spark, "rerun")
     later = DEFAULT_LOAD_TS.replace(day=2)
     return W.warehouse_rerun(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS, later)
 
 
 def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = W.scratch_root(spark, "integrity")
+    root = scratch_root(spark, "integrity")
     W.warehouse_load(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS)
     return W.integrity_report(spark, root)
 

@@ -31,7 +31,6 @@ from dimforge.plans.model import (
     conform,
     required_columns,
 )
-from dimforge.plans.runtime import scratch_root
 from dimforge.sources.reader import Sources
 from dimforge.sources.store import TableStore
 

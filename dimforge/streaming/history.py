@@ -184,9 +184,6 @@ def sales_stream_hourly(
 
 _MILESTONES = list(MILESTONE_STATUS)
 _LATER = _MILESTONES[1:]
-_SNAPSHOT_COLS = ["order_bk", "fk_customer", "fk_shipping_method"] + [
-    f"fk_{kind}_{m}" for m in _MILESTONES for kind in ("date", "time")
-]
 _SNAPSHOT_OUT = "order_bk bigint, fk_customer bigint, fk_shipping_method bigint, " + ", ".join(
     f"fk_date_{m} int, fk_time_{m} int" for m in _MILESTONES
 )
