@@ -182,16 +182,19 @@ def sales_by_weekday_hour(line: DataFrame, dim_date: DataFrame, dim_time: DataFr
     )
 
 
-def geo_sales(line: DataFrame, dims: Dimensions) -> DataFrame:
+def geo_sales(
+    line: DataFrame, dims: Dimensions, start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
     """Revenue, orders and customers per destination city, country subtotals and a grand total.
 
     Lines are first reduced to one row per order (an order has one destination
     and one buyer), so the rollup expands orders rather than lines and only the
-    customer count needs a distinct aggregate.
+    customer count needs a distinct aggregate. ``start`` and ``end`` limit the order dates.
     """
     addr = dims.address.select(F.col("address_pk").alias("fk_address"), "country_name", "city")
     per_order = (
-        line.groupBy("order_id_bk", "fk_address", "fk_customer")
+        _in_range(line, start, end)
+        .groupBy("order_id_bk", "fk_address", "fk_customer")
         .agg(F.sum("total_price").alias("__rev"))
         .join(addr, "fk_address")
     )
@@ -281,13 +284,16 @@ def _book_revenue(line: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return src.groupBy("fk_book", *extra).agg(F.sum("total_price").alias("book_revenue"))
 
 
-def author_revenue_weighted(line: DataFrame, dims: Dimensions) -> DataFrame:
+def author_revenue_weighted(
+    line: DataFrame, dims: Dimensions, start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
     """Revenue times the stored bridge weight, beside an exact cent split that preserves the total.
 
     The exact split divides each book's revenue in cents equally among its
     bridge authors; leftover cents go one each to the lowest author ids.
+    ``start`` and ``end`` limit the order dates.
     """
-    rev = _book_revenue(line)
+    rev = _book_revenue(_in_range(line, start, end))
     bridge = dims.book_author.select(F.col("book_key_fk").alias("fk_book"), "author_key_fk", "author_bk", "weighting_factor")
     joined = rev.join(bridge, "fk_book")
     cents = (F.col("book_revenue") * 100).cast("decimal(38,0)")

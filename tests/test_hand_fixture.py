@@ -165,3 +165,16 @@ def test_ship_method_upsert_keeps_keys_and_frozen_costs(spark):
     dims2.ship_method = Dm.dim_ship_method(src2, stored_ship)
     fact2 = {r.order_line_bk: r.ship_method_cost for r in FCT.fact_order_line(src2, dims2, stored_fact).collect()}
     assert fact2[1] == Dec("4.50")
+
+
+def test_geo_and_attribution_date_range(spark):
+    import datetime as dt
+
+    src = fixture.sources(spark)
+    dims = build_dimensions(src)
+    line = FCT.fact_order_line(src, dims)
+    feb = R.geo_sales(line, dims, dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    total = [r for r in feb.collect() if r.level == "total"][0]
+    assert (total.revenue, total.orders) == (Decimal("79.00"), 2)
+    march = {r.author_id: r.exact_split for r in R.author_revenue_weighted(line, dims, dt.date(2024, 3, 1)).collect()}
+    assert march == {1: Decimal("18.00")}
