@@ -13,13 +13,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store ``df`` once and cut its lineage when a checkpoint folder is configured.
-
-    Without one the frame stays lazy: results are the same, later reads recompute it.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint()
-    return df
+    """Store ``df`` once in the shared checkpoint folder and cut its lineage."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
