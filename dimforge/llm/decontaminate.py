@@ -19,11 +19,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm.sizes import small_side
 from dimforge.plans.runtime import materialize
 
 WIDTH = 8
-# Windows of the benchmark are sent to all executors up to this many (24 bytes each); more are joined by a shuffle.
-MOST_BROADCAST = 1_000_000
 UNITS = ["%", "$", "€", "£", "kg", "g", "mg", "lb", "km", "m", "cm", "mm", "mi", "ft", "in", "l", "ml", "s", "min", "h", "hours", "days", "years", "dollars", "euros", "percent", "miles", "meters", "kilograms"]
 PUNCTUATION = ".,;:!?()[]{}\"'«»“”„"
 ENDS = [".", "!", "?", ":"]
@@ -72,12 +71,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) ->
         widths = [width]
     asked = materialize(reduce(DataFrame.unionByName, [windows(items.where(F.col("width") == w), w, "item_id", "width") for w in widths]).dropDuplicates(["item_id", "hash"]))
     totals = asked.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    known = asked.groupBy("hash", "width").agg(F.count(F.lit(1)).alias("n_items"))
-    if known.count() <= MOST_BROADCAST:
-        known = F.broadcast(known)
+    known = asked.select("hash", "width").distinct()
 
     texts = with_words(docs.select("doc_id", "text").where("text IS NOT NULL"))
-    found = reduce(DataFrame.unionByName, [windows(texts, w, "doc_id").join(known.where(F.col("width") == w).select("hash"), "hash", "left_semi") for w in widths])
+    found = reduce(DataFrame.unionByName, [windows(texts, w, "doc_id").join(small_side(known.where(F.col("width") == w).select("hash")), "hash", "left_semi") for w in widths])
     hits = materialize(found.groupBy("doc_id", "hash").agg(F.min("at").alias("at")))
     pairs = materialize(hits.join(asked.select("item_id", "hash", "width", F.col("at").alias("item_at")), "hash"))
 

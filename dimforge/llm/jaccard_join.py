@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm.sizes import small_side
 from dimforge.llm.textbytes import WordHasher, document_groups, id_and_text, mix
 from dimforge.operators.components import connected_components
 from dimforge.plans.runtime import materialize
@@ -133,7 +134,9 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = 80, width: int
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Those of ``pairs(a, b)`` whose shingle sets have at least ``percent`` of their union in common."""
-    texts = id_and_text(docs)
+    pairs = materialize(pairs)
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = id_and_text(docs).join(small_side(ids), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -167,26 +170,32 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     docs = id_and_text(docs)
     keys = materialize(shingle_keys(docs, width))
     classes = keys.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.select(F.col("first_id").alias("doc_id"))
+    firsts = materialize(classes.select(F.col("first_id").alias("doc_id")))
 
     postings = (
-        prefixes(docs, shingle_counts(docs, width), percent, width)
-        .join(firsts, "doc_id", "left_semi")
+        materialize(prefixes(docs, shingle_counts(docs, width), percent, width).join(small_side(firsts), "doc_id", "left_semi"))
         .select("doc_id", "n", "matches", F.posexplode("tokens").alias("place", "token"))
+        .withColumn("short", F.hash("token"))
     )
+    # Most tokens have one holder. They are found by short hashes, which may keep a few of them.
+    repeated = postings.groupBy("short").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("short")
+    held = materialize(postings.join(repeated, "short", "left_semi").drop("short"))
     # The most typical document of a token's postings is the one with the fewest rarer shingles.
-    tokens = postings.groupBy("token").agg(F.count(F.lit(1)).alias("holders"), F.min_by("doc_id", F.col("place") * F.lit(1 << 32) + F.col("doc_id") % F.lit(1 << 32)).alias("typical"), F.min("place").alias("typical_place"))
-    shared = materialize(postings.join(tokens.where("holders > 1").drop("holders"), "token"))
+    low = F.lit(1 << 32)
+    tokens = held.groupBy("token").agg(
+        F.count(F.lit(1)).alias("holders"), F.min_by("doc_id", F.col("place") * low + F.pmod("doc_id", low)).alias("typical"), F.min("place").alias("typical_place")
+    )
+    shared = held.join(tokens.where("holders > 1").drop("holders"), "token")
 
     stars = (
         shared.where("typical <> doc_id")
         .groupBy(F.col("doc_id").alias("a"))
-        .agg(F.min_by("typical", F.col("typical_place") * F.lit(1 << 32) + F.col("typical") % F.lit(1 << 32)).alias("b"))
+        .agg(F.min_by("typical", F.col("typical_place") * low + F.pmod("typical", low)).alias("b"))
     )
     links = materialize(verified(stars, docs, percent, width))
     known = connected_components(links)
 
-    placed = shared.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    placed = held.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "token", "doc_id", "n", "matches", "place", F.coalesce("component", "doc_id").alias("part")
     )
     open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm.sizes import small_side
 from dimforge.llm.textbytes import INVERSE, MULTIPLIER, document_groups, id_and_text, mix
 from dimforge.plans.runtime import materialize
 
@@ -222,7 +223,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, anchor: int = ANCHOR) ->
     docs = id_and_text(docs).withColumn("text", F.coalesce("text", F.lit("")))
     keyed = docs.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), F.reverse("text")).alias("text_b"))
     copies = materialize(keyed.where(F.col("size") >= least).groupBy("size", "text_a", "text_b").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")))
-    single = docs.join(copies.select("doc_id"), "doc_id", "left_semi")
+    single = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_semi")
 
     found = materialize(all_stretches(single, least, anchor))
     kinds = found.groupBy("anchor", "key_a", "key_b").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("one"))
