@@ -8,9 +8,9 @@ postings, but leaves fewer candidates to verify. A pair must share as many prefi
 shingles as the smaller ``l`` of the two.
 
 Copies of one shingle set are joined as one class. Large groups of near copies are not
-expanded into pairs: each document is first verified against the most typical document
-that shares a prefix shingle with it, and later pairs are formed only between
-documents that are not connected yet.
+expanded into pairs: their documents are first verified against the most typical document
+that shares a prefix shingle with them, and pairs are then formed only between documents
+that are not connected yet.
 
 Defined cases: NULL and empty texts have no shingles and no links; a text shorter than
 a shingle is one shingle; equal texts are one class; other columns are ignored.
@@ -31,10 +31,12 @@ from dimforge.operators.components import connected_components
 from dimforge.plans.runtime import materialize
 
 # Counters of the frequency table that orders shingles, and how many travel in one row. Its size is fixed.
-COUNTERS = 1 << 21
-BLOCK = 1 << 15
+COUNTERS = 1 << 19
+BLOCK = 1 << 13
 # Longest extension of a prefix that is considered.
 MOST_MATCHES = 6
+# Documents that share a token with more than this many are first compared with the most typical one.
+LARGE_GROUP = 8
 
 
 def shingle_keys(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -185,7 +187,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     tokens = held.groupBy("token").agg(
         F.count(F.lit(1)).alias("holders"), F.min_by("doc_id", F.col("place") * low + F.pmod("doc_id", low)).alias("typical"), F.min("place").alias("typical_place")
     )
-    shared = held.join(tokens.where("holders > 1").drop("holders"), "token")
+    shared = held.join(tokens.where(F.col("holders") > LARGE_GROUP).drop("holders"), "token")
 
     stars = (
         shared.where("typical <> doc_id")
