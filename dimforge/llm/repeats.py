@@ -31,11 +31,11 @@ from dimforge.llm.textbytes import INVERSE, MULTIPLIER, document_groups, id_and_
 from dimforge.plans.runtime import materialize
 
 LEAST = 400
-ANCHOR = 96
+ANCHOR = 300
 # Different stretches of one anchor that one task may gather; about 500 bytes each.
-MOST_TOGETHER = 4_000
+MOST_TOGETHER = 500
 # Bytes that are transformed at once, if an anchor does not need more.
-BUNDLE_BYTES = 1 << 18
+BUNDLE_BYTES = 1 << 15
 
 STRETCH = "doc_id bigint, start bigint, stop bigint, anchor bigint, key_a bigint, key_b bigint"
 
@@ -132,23 +132,29 @@ def repeated_starts(texts: list[bytes], least: int = LEAST) -> list[np.ndarray]:
     symbols = np.concatenate([np.r_[np.frombuffer(t, np.uint8).astype(np.int64) + len(texts), k] for k, t in enumerate(texts)])
     n = len(symbols)
     order = suffix_order(symbols)
-    before = symbols[order - 1]
+    before = symbols[order - 1].astype(np.int32)
     letters = np.unique(symbols[symbols >= len(texts)])
     first = np.searchsorted(symbols[order], letters)
-    # follow[j, c]: where the suffixes at j and after go when letter c is put before them.
-    follow = np.zeros((n + 1, len(letters)), np.int32)
-    np.cumsum(before[:, None] == letters[None, :], axis=0, dtype=np.int32, out=follow[1:])
-    follow += first.astype(np.int32)
+    # follow[c, j]: where the suffixes at j and after go when letter c is put before them.
+    follow = np.empty((len(letters), n + 1), np.int32)
+    for k, letter in enumerate(letters):
+        follow[k, 0] = first[k]
+        np.cumsum(before == letter, dtype=np.int32, out=follow[k, 1:])
+        follow[k, 1:] += first[k]
     apart = np.zeros(n + 1, bool)
     leading = symbols[order]
     apart[0] = apart[n] = True
     apart[1:n] = leading[1:] != leading[:-1]
     border = np.nonzero(apart)[0]
+    seen = np.empty(n + 1, np.int32)
     for _ in range(1, least):
-        border = follow[border].ravel()
-        border = np.unique(border[~apart[border]])
+        border = follow.take(border, axis=1).ravel()
+        border = border[~apart.take(border)]
         if not len(border):
             break
+        place = np.arange(len(border), dtype=np.int32)
+        seen[border] = place
+        border = border[seen[border] == place]  # each once
         apart[border] = True
     together = np.zeros(n, bool)
     together[order] = ~apart[:-1] | ~apart[1:]
