@@ -31,7 +31,7 @@ from dimforge.llm.textbytes import INVERSE, MULTIPLIER, document_groups, id_and_
 from dimforge.plans.runtime import materialize
 
 LEAST = 400
-ANCHOR = 300
+ANCHOR = 200
 # Different stretches of one anchor that one task may gather; about 500 bytes each.
 MOST_TOGETHER = 500
 # Bytes that are transformed at once, if an anchor does not need more.
