@@ -85,3 +85,8 @@ def fits_decimal(value: Column, precision: int, scale: int) -> Column:
     """True when ``value`` fits ``decimal(precision, scale)`` without overflow."""
     limit = 10 ** (precision - scale)
     return F.abs(value) < F.lit(limit)
+
+
+def fixed_time(moment: _dt.datetime) -> Column:
+    """A timestamp without zone that reads the same in every session time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -29,7 +29,7 @@ def isbn13_status(isbn: Column) -> tuple[Column, Column]:
         F.lit(0),
         lambda acc, i: acc + F.element_at(digits, i + 1).cast("int") * F.when(i % 2 == 0, 1).otherwise(3),
     )
-    well_formed = norm.rlike(r"^[0-9]{13}$")
+    well_formed = norm.rlike(r"\A[0-9]{13}\z")
     status = (
         F.when(isbn.isNull() | (norm == ""), F.lit("missing"))
         .when(~well_formed, F.lit("malformed"))

@@ -2,47 +2,35 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.operators.components import connected_components
 from dimforge.plans.runtime import materialize
 
-# The per-partition summary below runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
-def coauthor_components(bridge: DataFrame, max_rounds: int = 100) -> DataFrame:
+def coauthor_components(bridge: DataFrame) -> DataFrame:
     """Connected groups of authors who share a book; the id of a group is its smallest author id.
 
-    Labels propagate over the book-author graph itself (author → book → author),
-    so no author pairs are ever listed, however many authors a book has. Each
-    round is two aggregations; the loop stops when no label changes.
+    Every author of a book is linked to the book's first author only, so no author pairs
+    are listed, however many authors a book has.
     """
-    links = materialize(bridge.select(F.col("book_bk").alias("book"), F.col("author_bk").alias("author")).distinct())
-    labels = materialize(links.select("author").distinct().withColumn("label", F.col("author")))
-    for _ in range(max_rounds):
-        book_label = links.join(labels, "author").groupBy("book").agg(F.min("label").alias("label"))
-        new = materialize(links.join(book_label, "book").groupBy("author").agg(F.min("label").alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "author").where("label <> old").limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("author").alias("author_id"), F.col("label").alias("component_id"), "component_size"
+    links = bridge.select(F.col("book_bk").alias("book"), F.col("author_bk").alias("b")).distinct()
+    first = links.groupBy("book").agg(F.min("b").alias("a"))
+    labels = connected_components(links.join(first, "book").select("a", "b"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("author_id"), F.col("component").alias("component_id"), "component_size"
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 500) -> DataFrame:
     """PageRank of an undirected weighted graph given as ``(a, b, w)`` rows, one per edge.
 
     Solves ``r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j)`` by power
     iteration; each round is one join and one aggregation, with lineage cut by
-    a checkpoint. Stops when the total change falls below ``tol``.
+    a checkpoint. Stops when ranks change by less than ``tol`` of the mean rank on average, and
+    fails if that takes more than ``max_rounds``.
     """
     directed = (
         edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
@@ -66,9 +54,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         )
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
-        if delta < tol:
-            break
-    return ranks
+        if delta < tol:  # ranks sum to 1, so this is relative to the mean rank of 1 / n
+            return ranks
+    raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
 
 
 def copurchase_pagerank(pairs: DataFrame) -> DataFrame:
@@ -80,44 +68,13 @@ def copurchase_pagerank(pairs: DataFrame) -> DataFrame:
 # --- heavy hitters ------------------------------------------------------------------------
 
 
-def _misra_gries(batches, k: int):
-    """One partition's Misra-Gries summary (at most ``k`` counters) plus its row count (book_id NULL)."""
-    counters: dict[int, int] = {}
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        for book, c in pdf["book_id"].value_counts().items():
-            counters[int(book)] = counters.get(int(book), 0) + int(c)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {b: c - cut for b, c in counters.items() if c > cut}
-    out = pd.DataFrame({"book_id": list(counters), "c": list(counters.values())}, dtype="int64")
-    total = pd.DataFrame({"book_id": pd.array([None], dtype="Int64"), "c": [rows]})
-    yield pd.concat([out.astype({"book_id": "Int64"}), total], ignore_index=True)
-
-
-def heavy_hitter_books(order_line: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Books on at least ``share`` of all lines, from one bounded-memory pass (Misra-Gries).
-
-    Each partition keeps at most ``k = ceil(1/slack)`` counters; the summaries
-    are merged by adding counters and subtracting the (k+1)-th largest, so
-    every estimate undercounts by at most ``slack * N``. Books whose estimate
-    reaches ``share - slack`` are reported: every book at ``share`` is in, and
-    none below ``share - slack``.
-    """
-    k = int(round(1 / slack))
-    summaries = order_line.select("book_id").where(F.col("book_id").isNotNull()).mapInPandas(
-        lambda it: _misra_gries(it, k), "book_id bigint, c bigint"
-    )
-    merged = materialize(summaries.groupBy("book_id").agg(F.sum("c").alias("c")))
-    n = merged.where(F.col("book_id").isNull()).first()["c"] or 0
-    counters = merged.where(F.col("book_id").isNotNull())
-    top = counters.orderBy(F.col("c").desc()).limit(k + 1).collect()
-    cut = top[k]["c"] if len(top) > k else 0
-    est = counters.select("book_id", (F.col("c") - F.lit(cut)).cast("double").alias("est_lines"))
-    return est.where(F.col("est_lines") >= F.lit((share - slack) * n)).select(
-        "book_id", "est_lines", (F.col("est_lines") / F.lit(float(n))).alias("share")
-    )
+def heavy_hitter_books(order_line: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Books on at least ``share`` of all lines, from one pass that keeps at most ``counters`` counts."""
+    lines = order_line.where(F.col("book_id").isNotNull())
+    most = int(1 / share) + 20  # no more books than 1 / share can reach it
+    found = lines.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(book_id, {most}, {counters})").alias("top"))
+    rows = found.select("n", F.explode("top").alias("t")).select("n", F.col("t.item").alias("book_id"), F.col("t.count").cast("double").alias("est_lines"))
+    return rows.where(F.col("est_lines") >= share * F.col("n")).select("book_id", "est_lines", (F.col("est_lines") / F.col("n")).alias("share"))
 
 
 # --- segments ------------------------------------------------------------------------------

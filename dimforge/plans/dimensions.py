@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.functions.keys import fixed_time
 from dimforge.operators.bridge import bridge_weights
 from dimforge.operators.checks import check_unique
 from dimforge.operators.lookup import denormalize, pick_one_per_group
@@ -179,7 +180,7 @@ def refresh_bridge(current: DataFrame | None, rows: DataFrame, load_ts: _dt.date
     stored one and this run's time; pairs that are gone are removed.
     """
     bk = BUSINESS_KEYS["dim_book_author"]
-    ts = F.lit(load_ts).cast("timestamp_ntz")
+    ts = fixed_time(load_ts)
     if current is None:
         out = assign_surrogate_keys(rows.withColumn("dwh_insert_date", ts), bk, "book_author_pk", 0)
         return conform(out, "dim_book_author")

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions.keys import fixed_time
 from dimforge.functions.keys import keys_to_timestamp, seconds_between
 from dimforge.operators.lookup import pick_one_per_group
 from dimforge.operators.stats import exact_median, min_rank
@@ -619,7 +620,7 @@ def stalled_orders(life: DataFrame, as_of: _dt.datetime = _dt.datetime(2025, 1,
         F.col("fk_date_delivered").isNull() & F.col("fk_date_cancelled").isNull() & F.col("fk_date_returned").isNull()
     )
     last = ts.withColumn("__last", _latest_milestone(MILESTONE_NAMES))
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = fixed_time(as_of)
     stale = last.where(F.col("__last.at") < cutoff - F.expr(f"INTERVAL {days} DAYS"))
     secs = F.expr(f"timestampdiff(SECOND, __last.at, TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}')")
     return stale.select(
@@ -632,7 +633,7 @@ def stalled_orders(life: DataFrame, as_of: _dt.datetime = _dt.datetime(2025, 1,
 
 def order_status_as_of(life: DataFrame, as_of: _dt.datetime = _dt.datetime(2024, 6, 30, 23, 59, 59)) -> DataFrame:
     """Each order's latest milestone at ``as_of`` (orders received by then)."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = fixed_time(as_of)
     ts = milestone_timestamps(life).where(F.col("received_at") <= cutoff)
     last = ts.withColumn("__last", _latest_milestone(MILESTONE_NAMES, cutoff))
     return last.select(
@@ -737,10 +738,10 @@ def drill_across(line: DataFrame, life: DataFrame, dims: Dimensions) -> DataFram
     )
 
 
-def approx_distinct_customers_by_book_month(line: DataFrame, dims: Dimensions, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct buyers per book and month (relative error about ``rsd``)."""
+def approx_distinct_customers_by_book_month(line: DataFrame, dims: Dimensions, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per book and month (relative error about 1 % with 2^14 registers)."""
     agg = _with_period(line).groupBy("fk_book", "year", "month").agg(
-        F.approx_count_distinct("fk_customer", rsd).cast("double").alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("fk_customer", F.lit(log2_registers))).cast("double").alias("approx_customers")
     )
     books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"))
     return agg.join(books, "fk_book").select("book_id", "year", "month", "approx_customers")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dimforge.plans import queries as Q
@@ -77,3 +78,16 @@ def test_top_books_on_real_lines(spark, data_root):
     exact = {r.book_id: r.c for r in lines.groupBy("book_id").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert {b for b, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert all(exact[b] >= 0.009 * n and abs(got[b] - exact[b]) <= 0.001 * n for b in got)
+
+
+def test_long_chain_of_authors_is_one_group(spark):
+    chain = [(k, a) for k in range(150) for a in (k, k + 1)]
+    got = coauthor_components(spark.createDataFrame(chain, "book_bk bigint, author_bk bigint")).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {(0, 151)}
+
+
+def test_pagerank_fails_if_it_has_not_converged(spark):
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 4, 5)], "a bigint, b bigint, w bigint")
+    with pytest.raises(RuntimeError, match="converged"):
+        pagerank(edges, max_rounds=2)
+

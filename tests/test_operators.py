@@ -7,7 +7,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import functions as F
 
-from dimforge.functions.keys import date_key, keys_to_timestamp, seconds_between, time_key
+from dimforge.functions.keys import date_key, fixed_time, keys_to_timestamp, seconds_between, time_key
 from dimforge.functions.text import isbn13_status
 from dimforge.operators.bridge import weight_for_count
 from dimforge.operators.ordering import assign_surrogate_keys, ordered_running_sum
@@ -127,3 +127,19 @@ def test_sales_by_period_and_range_add_up(spark, data_root):
     assert {r.year for r in y2023.collect()} <= {2023}
     want = line.where("fk_date BETWEEN 20230101 AND 20231231").agg(F.sum("total_price")).first()[0]
     assert y2023.agg(F.sum("revenue")).first()[0] == want
+
+
+def test_fixed_time_is_the_same_in_every_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(fixed_time(dt.datetime(2024, 6, 30, 23, 59, 59)).cast("string")).first()[0]
+            assert got == "2024-06-30 23:59:59"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_thirteen_digits_and_a_line_break_are_no_isbn(spark):
+    rows = spark.createDataFrame([("9780306406157",), ("9780306406157\n",)], "isbn string")
+    assert [r[0] for r in rows.select(isbn13_status(F.col("isbn"))[0]).collect()] == ["valid", "malformed"]

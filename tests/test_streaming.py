@@ -1,5 +1,6 @@
 """Streaming jobs survive a stop and restart: the result equals the known snapshot, nothing doubled."""
 
+import datetime as dt
 import tempfile
 
 
@@ -64,3 +65,13 @@ def test_hourly_counts_drop_late_events(spark):
     _arrive(spark, folder, rows[2:])
     got = {(r.window_start, r.status_id): r.events for r in S.status_event_hourly_stream(spark, folder, out, ckpt).collect()}
     assert got == {(t("2024-01-01 10:00:00"), 1): 2, (t("2024-01-01 10:00:00"), 2): 1}
+
+
+def test_events_that_arrive_days_late_are_kept_once(spark, tmp_path):
+    # Made-up events: the second file holds a copy of the first event and one recorded six days earlier.
+    when = lambda day: dt.datetime(2024, 3, day, 12)
+    columns = "history_id bigint, order_id bigint, status_id bigint, status_date timestamp_ntz, recorded_at timestamp_ntz"
+    for rows in ([(1, 1, 1, when(9), when(9))], [(1, 1, 1, when(9), when(9)), (2, 1, 2, when(3), when(3))]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        table = S.history_stream_dedup(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted(r.history_id for r in table.collect()) == [1, 2]
