@@ -204,8 +204,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     mixed = materialize(placed.join(open_tokens, "token", "left_semi"))
     x, y = mixed.alias("x"), mixed.alias("y")
     ask = F.least("x.matches", "y.matches")
-    # After l - 1 earlier matches, what follows this place must still reach the overlap the pair needs.
-    reach = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + ask - 1
+    # Earlier matches, of which l - 1 count, and what follows this place must reach the overlap the pair needs.
+    reach = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + F.least(ask - 1, "x.place", "y.place")
     pairs = (
         x.join(
             y,
