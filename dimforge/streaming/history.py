@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dimforge.functions.keys import CALENDAR_END, CALENDAR_START, hour_start, in_calendar
 from dimforge.sources.schemas import MILESTONE_STATUS, SOURCE_SCHEMAS
@@ -78,20 +78,20 @@ def history_stream_dedup(spark: SparkSession, source_folder: str, out_folder: st
     """Write each ``history_id`` of the event stream once; returns the table after the stream has been consumed.
 
     Copies are exact, so a copy of a stored event has the same ``recorded_at``. Each batch is
-    compared with the stored events of its own days only, however late it arrives, and
+    compared with the stored events of its own months only, however late it arrives, and
     no state is kept.
     """
     schema = SOURCE_SCHEMAS["order_history"]
-    stored_schema = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("recorded_day", DateType())])
+    stored_schema = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("recorded_month", LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropDuplicates(["history_id"]).withColumn("recorded_day", F.to_date("recorded_at"))
+        events = batch.dropDuplicates(["history_id"]).withColumn("recorded_month", F.date_format("recorded_at", "yyyyMM").cast("bigint"))
         if batch_id:
-            days = [r[0] for r in events.select("recorded_day").distinct().collect()]  # calendar days
+            months = [r[0] for r in events.select("recorded_month").distinct().collect()]
             stored = batch.sparkSession.read.schema(stored_schema).parquet(out_folder)
-            known = stored.where((F.col("batch_id") < batch_id) & F.col("recorded_day").isin(days)).select("history_id")
+            known = stored.where((F.col("batch_id") < batch_id) & F.col("recorded_month").isin(months)).select("history_id")
             events = events.join(known, "history_id", "left_anti")
-        events.write.mode("overwrite").partitionBy("recorded_day").parquet(f"{out_folder}/batch_id={batch_id}")
+        events.hint("rebalance", "recorded_month").write.mode("overwrite").partitionBy("recorded_month").parquet(f"{out_folder}/batch_id={batch_id}")
 
     _run(read_stream(spark, source_folder, "order_history").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
     return spark.read.schema(stored_schema).parquet(out_folder).select([f.name for f in schema.fields])
