@@ -137,8 +137,8 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = 80, width: int
 def verified(pairs: DataFrame, docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Those of ``pairs(a, b)`` whose shingle sets have at least ``percent`` of their union in common."""
     pairs = materialize(pairs)
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = id_and_text(docs).join(small_side(ids), "doc_id", "left_semi")
+    texts = id_and_text(docs)
+    seconds = texts.join(small_side(pairs.select(F.col("b").alias("doc_id")).distinct()), "doc_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -157,8 +157,9 @@ def verified(pairs: DataFrame, docs: DataFrame, percent: int = 80, width: int =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     both = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+        .join(small_side(pairs), "a")
+        .join(seconds.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
     )
     return both.mapInArrow(run, "a bigint, b bigint")
@@ -174,14 +175,13 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     classes = keys.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     firsts = materialize(classes.select(F.col("first_id").alias("doc_id")))
 
-    postings = (
-        materialize(prefixes(docs, shingle_counts(docs, width), percent, width).join(small_side(firsts), "doc_id", "left_semi"))
-        .select("doc_id", "n", "matches", F.posexplode("tokens").alias("place", "token"))
-        .withColumn("short", F.hash("token"))
+    postings = materialize(prefixes(docs, shingle_counts(docs, width), percent, width).join(small_side(firsts), "doc_id", "left_semi")).select(
+        "doc_id", "n", "matches", F.posexplode("tokens").alias("place", "token")
     )
-    # Most tokens have one holder. They are found by short hashes, which may keep a few of them.
-    repeated = postings.groupBy("short").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("short")
-    held = materialize(postings.join(repeated, "short", "left_semi").drop("short"))
+    # Most tokens have one holder. They are found by half of the token, which may keep a few of them.
+    half = F.shiftright("token", 32).cast("int")
+    repeated = postings.groupBy(half.alias("half")).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("half")
+    held = materialize(postings.join(repeated, half == F.col("half"), "left_semi"))
     # The most typical document of a token's postings is the one with the fewest rarer shingles.
     low = F.lit(1 << 32)
     tokens = held.groupBy("token").agg(
