@@ -6,10 +6,11 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
-from dimforge.plans.model import Dimensions
+from dimforge.plans.model import BUSINESS_KEYS, SURROGATE_KEYS, Dimensions, conform
 from dimforge.sources.reader import Sources
 
 # Load time used when a caller does not give one, so results are repeatable.
@@ -34,6 +35,31 @@ def order_dimensions(src: Sources) -> Dimensions:
     return Dimensions(D.dim_ship_method(src), addr, D.dim_customer(src, addr), book=D.dim_book(src))
 
 
+def _by_business_key(table: str, rows: DataFrame) -> DataFrame:
+    return conform(rows.withColumn(SURROGATE_KEYS[table], F.col(BUSINESS_KEYS[table][0])), table)
+
+
+def report_dimensions(src: Sources) -> Dimensions:
+    """Dimensions for reports built from the sources: the business key also serves as the surrogate key.
+
+    Reports join on surrogate keys but return business keys, so nothing has to be
+    numbered. Customers come without their current address, which no report shows.
+    """
+    addr = _by_business_key("dim_address", D.address_rows(src))
+    people = src["store_customer"].select(F.col("customer_id").alias("customer_bk"), "first_name", "last_name", "email")
+    book = _by_business_key("dim_book", D.book_rows(src))
+    author = _by_business_key("dim_author", D.author_rows(src))
+    return Dimensions(
+        _by_business_key("dim_ship_method", D.ship_method_rows(src["shipping_method"])),
+        addr,
+        _by_business_key("dim_customer", people),
+        D.cust_add_rows(src, addr),
+        author,
+        book,
+        D.book_author_rows(src, book, author),
+    )
+
+
 @dataclass
 class Model:
     """A built warehouse: dimensions and both facts."""

@@ -126,6 +126,15 @@ def fact_order_line_build(
     return fact, rejects
 
 
+def report_lines(src: Sources, dims: Dimensions) -> DataFrame:
+    """Accepted lines for reports, with the line id as key; nothing is numbered or stored.
+
+    That line ids are unique is checked when the fact is loaded, not by every report.
+    """
+    accepted = classified_lines(src, dims).where(F.col("reason").isNull())
+    return conform(accepted.withColumn("sales_order_pk", F.col("order_line_bk")), "fact_order_line")
+
+
 def fact_order_line(src: Sources, dims: Dimensions, current: DataFrame | None = None) -> DataFrame:
     return fact_order_line_build(src, dims, current)[0]
 
@@ -205,6 +214,11 @@ def fact_order_life_cycle(src: Sources, dims: Dimensions, current: DataFrame | N
     return snap
 
 
+def report_lifecycle(src: Sources, dims: Dimensions) -> DataFrame:
+    """The snapshot for reports, with the order id as key."""
+    return conform(lifecycle_rows(src, dims).withColumn("order_pk", F.col("order_bk")), "fact_order_life_cycle")
+
+
 def milestone_update(snapshot: DataFrame, src: Sources, dims: Dimensions) -> DataFrame:
     """Fill the NULL milestones of an existing snapshot from the history; never adds rows."""
     fresh = lifecycle_rows(src, dims)

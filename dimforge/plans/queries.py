@@ -18,7 +18,7 @@ from dimforge.plans import quality as Q
 from dimforge.plans import models as M
 from dimforge.plans import reports as R
 from dimforge.plans import warehouse as W
-from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimensions
+from dimforge.plans.build import DEFAULT_LOAD_TS, build_dimensions, order_dimensions, report_dimensions
 from dimforge.plans.calendar import dim_date as _dim_date
 from dimforge.plans.calendar import dim_time as _dim_time
 from dimforge.plans.model import Dimensions
@@ -31,13 +31,11 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def _line(src: Sources, dims: Dimensions) -> DataFrame:
-    """The line fact for reports (its join is stored once inside the build)."""
-    return FCT.fact_order_line(src, dims)
+    return FCT.report_lines(src, dims)
 
 
 def _life(src: Sources, dims: Dimensions) -> DataFrame:
-    """The lifecycle snapshot for reports (its history pass is stored once inside the build)."""
-    return FCT.fact_order_life_cycle(src, dims)
+    return FCT.report_lifecycle(src, dims)
 
 
 # --- dimensions --------------------------------------------------------------------
@@ -122,7 +120,7 @@ def order_date_time_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def _line_report(fn):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         src = _src(spark, source_dir)
-        dims = order_dimensions(src)
+        dims = report_dimensions(src)
         return fn(_line(src, dims), dims)
 
     run.__doc__ = fn.__doc__
@@ -141,43 +139,34 @@ publisher_language_cube = _line_report(R.publisher_language_cube)
 customer_rfm = _line_report(R.customer_rfm)
 first_purchase_books = _line_report(R.first_purchase_books)
 co_purchased_books = _line_report(R.co_purchased_books)
+customer_lifetime_value = _line_report(R.customer_lifetime_value)
+approx_top_books_by_month = _line_report(R.approx_top_books_by_month)
 approx_distinct_customers_by_book_month = _line_report(R.approx_distinct_customers_by_book_month)
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return R.monthly_revenue_growth(_line(src, order_dimensions(src)))
+    return R.monthly_revenue_growth(_line(src, report_dimensions(src)))
 
 
 def order_value_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return R.order_value_histogram(_line(src, order_dimensions(src)))
+    return R.order_value_histogram(_line(src, report_dimensions(src)))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return R.customer_cohort_retention(_line(src, order_dimensions(src)))
+    return R.customer_cohort_retention(_line(src, report_dimensions(src)))
 
 
 def sales_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return R.sales_by_weekday_hour(_line(src, order_dimensions(src)), _dim_date(spark), _dim_time(spark))
+    return R.sales_by_weekday_hour(_line(src, report_dimensions(src)), _dim_date(spark), _dim_time(spark))
 
 
-def _bridge_report(fn):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        src = _src(spark, source_dir)
-        dims = build_dimensions(src)
-        return fn(_line(src, dims), dims)
-
-    run.__doc__ = fn.__doc__
-    run.__name__ = fn.__name__
-    return run
-
-
-sales_by_author = _bridge_report(R.sales_by_author)
-author_revenue_weighted = _bridge_report(R.author_revenue_weighted)
-author_rank_by_year = _bridge_report(R.author_rank_by_year)
+sales_by_author = _line_report(R.sales_by_author)
+author_revenue_weighted = _line_report(R.author_revenue_weighted)
+author_rank_by_year = _line_report(R.author_rank_by_year)
 
 
 # --- lifecycle reports ------------------------------------------------------------------
@@ -186,7 +175,7 @@ author_rank_by_year = _bridge_report(R.author_rank_by_year)
 def _life_report(fn, with_dims: bool = True):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         src = _src(spark, source_dir)
-        dims = order_dimensions(src)
+        dims = report_dimensions(src)
         life = _life(src, dims)
         return fn(life, dims) if with_dims else fn(life)
 
@@ -208,7 +197,7 @@ delivery_sla_by_method = _life_report(R.delivery_sla_by_method)
 def _both_facts(fn, with_dims: bool = True):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         src = _src(spark, source_dir)
-        dims = order_dimensions(src)
+        dims = report_dimensions(src)
         line, life = _line(src, dims), _life(src, dims)
         return fn(line, life, dims) if with_dims else fn(line, life)
 
@@ -219,20 +208,16 @@ def _both_facts(fn, with_dims: bool = True):
 
 drill_across = _both_facts(R.drill_across)
 customer_order_history = _both_facts(R.customer_order_history)
+revenue_by_outcome = _both_facts(R.revenue_by_outcome, with_dims=False)
 orders_without_lines = _both_facts(R.orders_without_lines, with_dims=False)
 
 
 def customer_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    addr = D.dim_address(src)
-    dims = Dimensions(None, addr, D.dim_customer(src, addr), D.dim_cust_add(src, addr))
-    return R.customer_addresses(dims)
+    return R.customer_addresses(report_dimensions(_src(spark, source_dir)))
 
 
 def multi_address_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    addr = D.dim_address(src)
-    return R.multi_address_customers(Dimensions(None, addr, None, D.dim_cust_add(src, addr)))
+    return R.multi_address_customers(report_dimensions(_src(spark, source_dir)))
 
 
 # --- quality --------------------------------------------------------------------------------
@@ -335,7 +320,7 @@ def coauthor_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def copurchase_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    dims = order_dimensions(src)
+    dims = report_dimensions(src)
     return A.copurchase_pagerank(materialize(R.co_purchased_books(_line(src, dims), dims)))
 
 
@@ -345,7 +330,7 @@ def approx_top_books(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    dims = order_dimensions(src)
+    dims = report_dimensions(src)
     return A.customer_segments(R.customer_rfm(_line(src, dims), dims))
 
 
@@ -355,7 +340,7 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
 def _model_inputs(spark: SparkSession, source_dir: str):
     src = _src(spark, source_dir)
     dims = order_dimensions(src)
-    return _line(src, dims), _life(src, dims), src["cust_order"], dims
+    return FCT.fact_order_line(src, dims), FCT.fact_order_life_cycle(src, dims), src["cust_order"], dims
 
 
 def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,4 +354,4 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def book_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     dims = order_dimensions(src)
-    return M.book_recommendations(_line(src, dims), dims)
+    return M.book_recommendations(FCT.fact_order_line(src, dims), dims)

@@ -111,18 +111,11 @@ def sales_by(
         books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"), "title")
         return agg.join(books, "fk_book").select("book_id", "title", *cols, "units", "orders", "revenue")
     if by == "author":
-        per_book_order = lines.groupBy("fk_book", "order_id_bk", *cols).agg(
-            F.sum("qty").alias("u"), F.sum("total_price").alias("r")
-        )
         bridge = dims.book_author.select(F.col("book_key_fk").alias("fk_book"), "author_key_fk")
         agg = (
-            per_book_order.join(bridge, "fk_book")
+            lines.join(bridge, "fk_book")
             .groupBy("author_key_fk", *cols)
-            .agg(
-                F.sum("u").cast("bigint").alias("units"),
-                F.count_distinct("order_id_bk").alias("orders"),
-                F.sum("r").cast(REVENUE).alias("revenue"),
-            )
+            .agg(*_sales_measures())
         )
         authors = dims.author.select(
             F.col("author_pk").alias("author_key_fk"), F.col("author_bk").alias("author_id"), "author_name"
@@ -239,7 +232,7 @@ def monthly_revenue_growth(line: DataFrame) -> DataFrame:
     monthly = _with_period(_per_order(line)).groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue")
     )
-    monthly = monthly.withColumn("__m", F.col("year") * 12 + F.col("month") - 1)
+    monthly = materialize(monthly.withColumn("__m", F.col("year") * 12 + F.col("month") - 1))  # read twice below
     prev = monthly.select((F.col("__m") + 1).alias("__m"), F.col("revenue").alias("prev_revenue"))
     growth = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None)).otherwise(
         ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double")
@@ -262,10 +255,10 @@ def order_value_histogram(line: DataFrame, width: int = 10) -> DataFrame:
 
 
 def publisher_language_cube(line: DataFrame, dims: Dimensions) -> DataFrame:
-    """Revenue and units over the full cube of publisher, language and year."""
+    """Revenue and units over the full cube of publisher, language and year, from yearly totals per book."""
+    totals = line.groupBy("fk_book", _year().alias("year")).agg(F.sum("qty").alias("qty"), F.sum("total_price").alias("total_price"))
     cubed = (
-        _book_attribute(line, dims, ["publisher_id", "language_id"])
-        .withColumn("year", _year())
+        _book_attribute(totals, dims, ["publisher_id", "language_id"])
         .cube("publisher_id", "language_id", "year")
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),
@@ -417,14 +410,15 @@ def customer_rfm(line: DataFrame, dims: Dimensions, as_of: _dt.date = _dt.date(2
 def customer_cohort_retention(line: DataFrame) -> DataFrame:
     """Share of each first-order monthly cohort with a line in each later month."""
     months = line.select("fk_customer", (_year() * 12 + _month() - 1).alias("m")).distinct()
-    first = months.groupBy("fk_customer").agg(F.min("m").alias("cohort"))
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = (
-        months.join(first, "fk_customer")
+    # A customer has at most one row per month, which bounds the window.
+    active = materialize(
+        months.withColumn("cohort", F.min("m").over(Window.partitionBy("fk_customer")))
         .withColumn("months_since", (F.col("m") - F.col("cohort")).cast("int"))
         .groupBy("cohort", "months_since")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
+    # Every customer is active in the first month.
+    sizes = active.where("months_since = 0").select("cohort", F.col("active_customers").alias("cohort_size"))
     return active.join(sizes, "cohort").select(
         F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
         (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
@@ -435,9 +429,33 @@ def customer_cohort_retention(line: DataFrame) -> DataFrame:
     )
 
 
+def customer_lifetime_value(line: DataFrame, dims: Dimensions) -> DataFrame:
+    """Orders and revenue per customer and month since the first order, with the running total.
+
+    The windows run over monthly totals, so a customer with very many orders has few rows in them.
+    """
+    monthly = line.groupBy("fk_customer", (_year() * 12 + _month() - 1).alias("m")).agg(
+        F.count_distinct("order_id_bk").alias("orders"), F.sum("total_price").cast(REVENUE).alias("revenue")
+    )
+    customer = Window.partitionBy("fk_customer")
+    so_far = customer.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cust = dims.customer.select(F.col("customer_pk").alias("fk_customer"), F.col("customer_bk").alias("customer_id"))
+    rows = monthly.select("*", F.min("m").over(customer).alias("cohort"), F.sum("revenue").over(so_far).cast(REVENUE).alias("cumulative_revenue"))
+    return rows.join(cust, "fk_customer").select(
+        "customer_id",
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+        (F.col("m") - F.col("cohort")).cast("int").alias("months_since"),
+        "orders",
+        "revenue",
+        "cumulative_revenue",
+    )
+
+
 def first_purchase_books(line: DataFrame, dims: Dimensions) -> DataFrame:
     """Per book, the number of customers whose first order holds it."""
-    orders = line.select("fk_customer", "order_id_bk", "fk_date", "fk_time").distinct()
+    line = materialize(line.select("fk_customer", "order_id_bk", "fk_date", "fk_time", "fk_book"))  # read twice below
+    orders = line.drop("fk_book").distinct()
     first = pick_one_per_group(
         orders, ["fk_customer"], [F.col("fk_date"), F.col("fk_time"), F.col("order_id_bk")], ["order_id_bk"]
     )
@@ -455,7 +473,7 @@ def co_purchased_books(line: DataFrame, dims: Dimensions, min_orders: int = 3) -
     pairing self-join on the order.
     """
     books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"))
-    basket = line.select("order_id_bk", "fk_book").distinct().join(books, "fk_book").select("order_id_bk", "book_id")
+    basket = materialize(line.select("order_id_bk", "fk_book").distinct().join(books, "fk_book").select("order_id_bk", "book_id"))
     support = basket.groupBy("book_id").agg(F.count(F.lit(1)).alias("book_orders"))
     frequent = basket.join(support.where(F.col("book_orders") >= min_orders).select("book_id"), "book_id", "left_semi")
     multi = frequent.groupBy("order_id_bk").agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") >= 2)
@@ -543,7 +561,7 @@ def _delivery_seconds(life: DataFrame) -> DataFrame:
 
 def delivery_time_patterns(life: DataFrame, dims: Dimensions) -> DataFrame:
     """Minimum, mean, exact median and maximum seconds from received to delivered, per method."""
-    dur = _delivery_seconds(life).join(_method_ids(dims), "fk_shipping_method")
+    dur = materialize(_delivery_seconds(life).join(_method_ids(dims), "fk_shipping_method").select("method_id", "duration"))
     stats = dur.groupBy("method_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("duration").cast("bigint").alias("min_seconds"),
@@ -581,19 +599,13 @@ _TRANSITIONS = [
 
 def milestone_durations(life: DataFrame, dims: Dimensions) -> DataFrame:
     """Counts, mean and exact median seconds between successive milestones, per method."""
-    parts = []
+    steps = []
     for name, a, b in _TRANSITIONS:
-        parts.append(
-            life.where(F.col(f"fk_date_{a}").isNotNull() & F.col(f"fk_date_{b}").isNotNull()).select(
-                "fk_shipping_method",
-                F.lit(name).alias("transition"),
-                seconds_between(f"fk_date_{a}", f"fk_time_{a}", f"fk_date_{b}", f"fk_time_{b}").alias("duration"),
-            )
-        )
-    dur = parts[0]
-    for p in parts[1:]:
-        dur = dur.unionByName(p)
-    dur = dur.join(_method_ids(dims), "fk_shipping_method")
+        both = F.col(f"fk_date_{a}").isNotNull() & F.col(f"fk_date_{b}").isNotNull()
+        seconds = F.when(both, seconds_between(f"fk_date_{a}", f"fk_time_{a}", f"fk_date_{b}", f"fk_time_{b}"))
+        steps.append(F.struct(F.lit(name).alias("transition"), seconds.alias("duration")))
+    dur = life.select("fk_shipping_method", F.inline(F.array(*steps))).where("duration IS NOT NULL")
+    dur = materialize(dur.join(_method_ids(dims), "fk_shipping_method").drop("fk_shipping_method"))
     stats = dur.groupBy("method_id", "transition").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("duration").cast("double").alias("mean_seconds")
     )
@@ -657,10 +669,11 @@ def daily_order_backlog(
     spans = ts.select(F.to_date("received_at").alias("opened"), F.to_date(closed).alias("closed"))
     # An order closed on or before the day it was received is never open at a day's end.
     spans = spans.where(F.col("closed").isNull() | (F.col("closed") > F.col("opened")))
-    plus = spans.select(F.col("opened").alias("day"), F.lit(1).alias("delta"))
-    minus = spans.where(F.col("closed").isNotNull()).select(F.col("closed").alias("day"), F.lit(-1).alias("delta"))
+    changes = F.array(
+        F.struct(F.col("opened").alias("day"), F.lit(1).alias("delta")), F.struct(F.col("closed").alias("day"), F.lit(-1).alias("delta"))
+    )
     # Changes before the first reported day all count on that day.
-    shifted = plus.unionByName(minus).withColumn("day", F.greatest(F.col("day"), F.lit(start)))
+    shifted = spans.select(F.inline(changes)).where("day IS NOT NULL").withColumn("day", F.greatest(F.col("day"), F.lit(start)))
     deltas = shifted.where(F.col("day") <= F.lit(end)).groupBy("day").agg(F.sum("delta").alias("delta"))
     days = life.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
     inside = days.join(deltas, "day", "left").withColumn("delta", F.coalesce("delta", F.lit(0)))
@@ -698,6 +711,26 @@ def customer_order_history(line: DataFrame, life: DataFrame, dims: Dimensions) -
     )
 
 
+def revenue_by_outcome(line: DataFrame, life: DataFrame) -> DataFrame:
+    """Goods and shipping charged per month, by the latest status of the orders; shipping counts once per order."""
+    orders = line.groupBy("order_id_bk", "fk_date").agg(
+        F.sum(F.col("price") * F.col("qty")).alias("goods"), F.max("ship_method_cost").alias("shipping")
+    )
+    status = milestone_timestamps(life).select(
+        F.col("order_bk").alias("order_id_bk"), _step_name(_latest_milestone(MILESTONE_NAMES)["step"]).alias("status")
+    )
+    return (
+        _with_period(orders.join(status, "order_id_bk", "left"))
+        .groupBy("year", "month", F.coalesce("status", F.lit("unknown")).alias("outcome"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("goods").cast(REVENUE).alias("goods"),
+            F.sum("shipping").cast(REVENUE).alias("shipping"),
+        )
+        .withColumn("charged", (F.col("goods") + F.col("shipping")).cast(REVENUE))
+    )
+
+
 def orders_without_lines(line: DataFrame, life: DataFrame) -> DataFrame:
     """Orders in only one of the two facts, with the side they are on."""
     a = line.select(F.col("order_id_bk").alias("order_id")).distinct().withColumn("__l", F.lit(True))
@@ -745,3 +778,24 @@ def approx_distinct_customers_by_book_month(line: DataFrame, dims: Dimensions, l
     )
     books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"))
     return agg.join(books, "fk_book").select("book_id", "year", "month", "approx_customers")
+
+
+def approx_top_books_by_month(line: DataFrame, dims: Dimensions) -> DataFrame:
+    """Books on about one percent or more of a month's lines, from a sketch of fixed size per month.
+
+    The sketch errs by less than 0.05 % of the month's lines, so a cut at 0.95 %
+    keeps every book above 1 % and none below 0.9 %.
+    """
+    months = _with_period(line).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("month_lines"), F.expr("approx_top_k(fk_book, 120, 10000)").alias("top")
+    )
+    rows = months.select("year", "month", "month_lines", F.inline("top").alias("fk_book", "est_lines"))
+    books = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"))
+    return rows.where(F.col("est_lines") >= 0.0095 * F.col("month_lines")).join(books, "fk_book").select(
+        "year",
+        "month",
+        "book_id",
+        "month_lines",
+        F.col("est_lines").cast("double").alias("est_lines"),
+        (F.col("est_lines") / F.col("month_lines")).cast("double").alias("share"),
+    )

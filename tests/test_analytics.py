@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimforge.plans import queries as Q
+from dimforge.plans import reports as R
 from dimforge.plans.analytics import coauthor_components, heavy_hitter_books, pagerank
+from dimforge.plans.build import report_dimensions
+from dimforge.plans.facts import report_lines
+from dimforge.sources import Sources
 
 
 def test_components_match_union_find(spark):
@@ -91,3 +95,18 @@ def test_pagerank_fails_if_it_has_not_converged(spark):
     with pytest.raises(RuntimeError, match="converged"):
         pagerank(edges, max_rounds=2)
 
+
+
+def test_heavy_books_of_each_month(spark, data_root):
+    source_dir = os.path.join(data_root, "sf0.01")
+    dims = report_dimensions(Sources(spark, source_dir))
+    line = report_lines(Sources(spark, source_dir), dims)
+    exact, total = {}, {}
+    for year_month, book, n in line.groupBy(F.floor(F.col("fk_date") / 100), "fk_book").count().collect():
+        exact[year_month, book] = n
+        total[year_month] = total.get(year_month, 0) + n
+    found = {(r.year * 100 + r.month, r.book_id): r for r in R.approx_top_books_by_month(line, dims).collect()}
+    assert all(key in found for key, n in exact.items() if n >= 0.01 * total[key[0]])
+    for key, r in found.items():
+        assert exact[key] >= 0.009 * total[key[0]] and r.month_lines == total[key[0]]
+        assert abs(r.est_lines - exact[key]) <= 0.001 * r.month_lines

@@ -35,3 +35,9 @@ def test_lifecycle_reads_the_history_once_with_pushed_filters(spark, data_root):
     assert "recorded_at" not in scans[0].split("ReadSchema:")[1]
     snapshot = FCT.fact_order_life_cycle(src, order_dimensions(src))
     assert "order_history" not in _plan(snapshot)
+
+
+def test_reports_neither_number_nor_store_the_lines(spark, data_root):
+    for name in ["sales_by_publisher", "sales_by_author", "geo_sales"]:
+        plan = _plan(getattr(Q, name)(spark, os.path.join(data_root, "sf0.001")))
+        assert "__range" not in plan and "Scan ExistingRDD" not in plan, name
