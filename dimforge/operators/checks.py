@@ -61,7 +61,7 @@ def domain_violation(limits: dict[str, int]):
     expr = None
     for c, n in limits.items():
         cond = F.char_length(F.col(c)) > F.lit(n)
-        reason = F.lit(f"too_long:{c}")
+        reason = F.lit(f"too_long {c}")
         expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
     return expr.otherwise(F.lit(None).cast("string"))
 
@@ -71,6 +71,6 @@ def null_violation(columns: list[str]):
     expr = None
     for c in columns:
         cond = F.col(c).isNull()
-        reason = F.lit(f"null:{c}")
+        reason = F.lit(f"null {c}")
         expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
     return expr.otherwise(F.lit(None).cast("string"))

@@ -105,25 +105,26 @@ def classified_lines(src: Sources, dims: Dimensions) -> DataFrame:
 def fact_order_line_build(
     src: Sources, dims: Dimensions, current: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Return ``(fact, rejects)``: the stored fact plus this run's new accepted lines, and the rejected lines.
+    """Return ``(new, rejects)``: accepted and rejected lines among those that ``current`` does not hold yet.
 
-    Lines already stored are skipped, so their values (the frozen shipping cost
-    included) never change. New lines are keyed after the largest stored key.
-    A repeated ``line_id`` in the input fails the job.
+    Stored lines are left out before anything is looked up, so their values (the
+    frozen shipping cost included) never change and none can be rejected later.
+    New lines are keyed after the largest stored key. A repeated ``line_id`` among
+    them fails the job.
     """
+    if current is not None:
+        stored = current.select(F.col("order_line_bk").alias("line_id"))
+        src = src.replace(order_line=anti_join_new_rows(src["order_line"], stored, ["line_id"]))
     ensure_unique(src["order_line"], ["line_id"], "order_line")
     # Computed once and stored: accepted lines, rejects and key numbering all read it.
     lines = materialize(classified_lines(src, dims))
     grain = BUSINESS_KEYS["fact_order_line"]
-    accepted = anti_join_new_rows(lines.where(F.col("reason").isNull()), current, grain)
+    accepted = lines.where(F.col("reason").isNull())
     rejects = lines.where(F.col("reason").isNotNull()).select(
         F.col("order_line_bk").alias("line_id"), F.col("order_id_bk").alias("order_id"), "reason"
     )
     new = assign_surrogate_keys(accepted.drop("reason"), grain, "sales_order_pk", max_key(current, "sales_order_pk"))
-    fact = conform(new, "fact_order_line")
-    if current is not None:
-        fact = conform(current, "fact_order_line").unionByName(fact)
-    return fact, rejects
+    return conform(new, "fact_order_line"), rejects
 
 
 def report_lines(src: Sources, dims: Dimensions) -> DataFrame:
@@ -136,7 +137,9 @@ def report_lines(src: Sources, dims: Dimensions) -> DataFrame:
 
 
 def fact_order_line(src: Sources, dims: Dimensions, current: DataFrame | None = None) -> DataFrame:
-    return fact_order_line_build(src, dims, current)[0]
+    """The whole fact: stored lines as they are, and the new ones."""
+    new = fact_order_line_build(src, dims, current)[0]
+    return new if current is None else conform(current, "fact_order_line").unionByName(new)
 
 
 def fact_order_line_rejects(src: Sources, dims: Dimensions) -> DataFrame:

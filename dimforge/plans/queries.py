@@ -310,6 +310,13 @@ def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFram
     return W.integrity_report(spark, root)
 
 
+def quarantine_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that a whole warehouse load keeps out, counted per table and reason."""
+    root = scratch_root(spark, "quarantine")
+    W.warehouse_load(spark, _src(spark, source_dir), root, DEFAULT_LOAD_TS)
+    return W.quarantine_report(spark, root)
+
+
 # --- analytics ---------------------------------------------------------------------------------
 
 
@@ -337,18 +344,18 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------------------
 
 
-def _model_inputs(spark: SparkSession, source_dir: str):
-    src = _src(spark, source_dir)
-    dims = order_dimensions(src)
-    return FCT.fact_order_line(src, dims), FCT.fact_order_life_cycle(src, dims), src["cust_order"], dims
+def _model_inputs(src: Sources):
+    dims = report_dimensions(src)
+    return _line(src, dims), _life(src, dims), src["cust_order"], dims
 
 
 def delivery_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.delivery_duration_model(*_model_inputs(spark, source_dir))
+    src = _src(spark, source_dir)
+    return M.delivery_duration_model(*_model_inputs(src), src["dispatch_plan"])
 
 
 def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.return_propensity_model(*_model_inputs(spark, source_dir))
+    return M.return_propensity_model(*_model_inputs(_src(spark, source_dir)))
 
 
 def book_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every table is rebuilt from the published tables it depends on plus the
 sources: dimensions are upserted (Type 1, stored keys never change), the bridge
 is refreshed whole books at a time, the line fact only appends lines it has
-not stored, and the lifecycle snapshot only fills milestones that are still
+not stored (older files stay as they are), and the lifecycle snapshot only fills milestones that are still
 NULL. A rerun with unchanged input therefore publishes the same rows, and a
 run that stops part-way can simply be started again.
 """
@@ -172,8 +172,11 @@ class WarehouseLoader:
     def _parents(self) -> dict[str, DataFrame]:
         return {t: df for t in LOAD_ORDER if (df := self.current(t)) is not None}
 
-    def publish(self, table: str, df: DataFrame, quarantined: int = 0) -> DataFrame:
-        """Stage the new complete version, check it, then make it current."""
+    def publish(self, table: str, df: DataFrame, quarantined: int = 0, *, append: bool = False) -> DataFrame:
+        """Stage the new complete version, check it, then make it current.
+
+        With ``append``, ``df`` holds only rows with new keys: just these are written and checked.
+        """
         bk = BUSINESS_KEYS[table]
         version = self.store.stage(table, conform(df, table), sort_within=bk, bloom_filter=bk[:1])
         staged = self.store.read_staged(table, version, WAREHOUSE_SCHEMAS[table])
@@ -181,7 +184,9 @@ class WarehouseLoader:
         bad = checks.where(F.col("check_name").isin(*self.enforced) & (F.col("violations") > 0)).collect()
         if bad:
             raise IntegrityError(f"{table}: " + ", ".join(f"{r.check_name}={r.violations}" for r in bad))
-        self.store.commit(table, version)
+        self.store.commit(table, version, append=append)
+        if append:
+            staged = self.current(table)
         self.counts[table] = (staged.count(), quarantined)
         if self.on_published is not None:
             self.on_published(table)
@@ -231,13 +236,14 @@ class WarehouseLoader:
         cust_add = self._dimension("dim_cust_add", D.cust_add_rows(src, addr, customer.select("customer_bk")))
         author = self._dimension("dim_author", D.author_rows(src))
         book = self._dimension("dim_book", D.book_rows(src))
-        bridge_rows = D.book_author_rows(src, book, author)
+        bridge_rows, kept_out = D.book_author_rows(src, book, author), 0
         if self.quarantine:
             bridge_rows, bad = split_quarantine("dim_book_author", bridge_rows.withColumn("dwh_insert_date", F.lit(self.load_ts)))
             bridge_rows = bridge_rows.drop("dwh_insert_date")
             self.store.publish("quarantine_dim_book_author", bad)
+            kept_out = self.store.read("quarantine_dim_book_author").count()
         bridge = self.publish(
-            "dim_book_author", D.refresh_bridge(self._stored_or_none("dim_book_author"), bridge_rows, self.load_ts)
+            "dim_book_author", D.refresh_bridge(self._stored_or_none("dim_book_author"), bridge_rows, self.load_ts), kept_out
         )
         return Dimensions(ship, addr, customer, cust_add, author, book, bridge)
 
@@ -257,10 +263,10 @@ class WarehouseLoader:
         """Publish both facts; returns rejected source rows per fact."""
         self.create_missing()
         dims = dims or self.published_dimensions()
-        line, rejects = FCT.fact_order_line_build(src, dims, self._stored_or_none("fact_order_line"))
+        new_lines, rejects = FCT.fact_order_line_build(src, dims, self._stored_or_none("fact_order_line"))
         self.store.publish("rejects_fact_order_line", rejects)
         n_rejected = self.store.read("rejects_fact_order_line").count()
-        self.publish("fact_order_line", line, n_rejected)
+        self.publish("fact_order_line", new_lines, n_rejected, append=True)
         life = FCT.fact_order_life_cycle(src, dims, self._stored_or_none("fact_order_life_cycle"))
         stored_life = self.publish("fact_order_life_cycle", life, 0)
         orders = src["cust_order"].select("order_id").distinct()
@@ -322,6 +328,19 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the last load kept out of the published tables: ``(table_name, reason, row_count)``.
+
+    A row counts once, under the first rule it breaks.
+    """
+    store = TableStore(spark, root)
+    kept_out = store.read("rejects_fact_order_line").select(F.lit("fact_order_line").alias("table_name"), "reason")
+    for t in LOAD_ORDER:
+        if store.exists(f"quarantine_{t}"):
+            kept_out = kept_out.unionByName(store.read(f"quarantine_{t}").select("table_name", "reason"))
+    return kept_out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def compare_versions(spark: SparkSession, root: str, before: dict[str, int]) -> DataFrame:
     """Rows added, changed and removed per table between ``before`` versions and the current ones."""
     store = TableStore(spark, root)

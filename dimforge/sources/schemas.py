@@ -60,6 +60,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
         ("status_date", TimestampNTZType()),
         ("recorded_at", TimestampNTZType()),
     ),
+    # What was known about an order's dispatch when it came in; written once, never updated.
+    "dispatch_plan": _schema(("order_id", _L), ("depot_queue", _L), ("route_km", _L)),
     # Countries: the shared nation table stands in for the country lookup.
     "nation": _schema(("n_nationkey", IntegerType()), ("n_name", _S), ("n_regionkey", IntegerType())),
 }

@@ -7,6 +7,9 @@ checked by reading the written files, and becomes visible only when a small
 ``_PUBLISHED`` marker is created (``commit``). Readers always take the newest
 published version, so a load that dies part-way leaves an unmarked folder
 that nobody reads, and the previous version stays current.
+
+An append writes only its new rows. Its version lists, in a ``_PARTS`` file, the
+older folders that belong to it too, so stored files are never written again.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 _PREFIX = "version="
 _MARKER = "_PUBLISHED"
+_PARTS = "_PARTS"
 
 
 class TableStore:
@@ -65,7 +69,19 @@ class TableStore:
         if v is None:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self._version_path(table, v))
+        return reader.parquet(*[self._version_path(table, part) for part in self.parts(table, v)])
+
+    def parts(self, table: str, version: int) -> list[int]:
+        """The version folders whose files make up a version."""
+        fs, p = self._fs(f"{self._version_path(table, version)}/{_PARTS}")
+        if not fs.exists(p):
+            return [version]
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [int(n) for n in text.split()]
 
     def stage(
         self,
@@ -98,8 +114,17 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self._version_path(table, version))
 
-    def commit(self, table: str, version: int) -> None:
-        """Make a staged version the current one (an atomic marker-file creation)."""
+    def commit(self, table: str, version: int, *, append: bool = False) -> None:
+        """Make a staged version the current one (an atomic marker-file creation).
+
+        With ``append`` the rows of the version current until now stay part of the table.
+        """
+        before = self.current_version(table) if append else None
+        if before is not None:
+            fs, p = self._fs(f"{self._version_path(table, version)}/{_PARTS}")
+            stream = fs.create(p, False)
+            stream.write(" ".join(str(n) for n in [*self.parts(table, before), version]).encode())
+            stream.close()
         fs, p = self._fs(f"{self._version_path(table, version)}/{_MARKER}")
         fs.create(p, False).close()
 
