@@ -37,7 +37,8 @@ MOST_TOGETHER = 500
 # Bytes that are transformed at once, if an anchor does not need more.
 BUNDLE_BYTES = 1 << 15
 
-STRETCH = "doc_id bigint, start bigint, stop bigint, anchor bigint, key_a bigint, key_b bigint"
+# Anchor and key together identify a stretch by 128 bits.
+STRETCH = "doc_id bigint, start bigint, stop bigint, anchor bigint, key bigint"
 
 
 class Hasher:
@@ -94,10 +95,9 @@ def all_stretches(docs: DataFrame, least: int, anchor: int) -> DataFrame:
                 start, stop, part, doc = stretches(data, offsets, hasher, least, anchor)
                 if not len(start):
                     continue
-                key = hasher.of(start, stop)
-                other = mix(key ^ hasher.of(start + least // 3, stop) ^ (stop - start).astype(np.uint64))
-                columns = [ids[rows][doc], start - offsets[doc], stop - offsets[doc], part.view(np.int64), key.view(np.int64), other.view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "stop", "anchor", "key_a", "key_b"])
+                key = mix(hasher.of(start, stop) ^ (stop - start).astype(np.uint64))
+                columns = [ids[rows][doc], start - offsets[doc], stop - offsets[doc], part.view(np.int64), key.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "stop", "anchor", "key"])
 
     return docs.mapInArrow(run, STRETCH)
 
@@ -232,9 +232,9 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, anchor: int = ANCHOR) ->
     single = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_semi")
 
     found = materialize(all_stretches(single, least, anchor))
-    kinds = found.groupBy("anchor", "key_a", "key_b").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("one"))
+    kinds = found.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("one"))
     kinds = materialize(kinds)
-    whole = found.join(kinds.where("n > 1").select("anchor", "key_a", "key_b"), ["anchor", "key_a", "key_b"], "left_semi").select("doc_id", "start", "stop")
+    whole = found.join(kinds.where("n > 1").select("anchor", "key"), ["anchor", "key"], "left_semi").select("doc_id", "start", "stop")
     groups = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     # One stretch stands for all equal ones: what it shares with a different stretch, they have had removed already.
     rest = materialize(kinds.join(groups, "anchor").select("one.doc_id", "one.start", "one.stop", "anchor", "kinds"))
