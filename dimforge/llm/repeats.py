@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.sizes import small_side
 from dimforge.llm.textbytes import INVERSE, MULTIPLIER, document_groups, id_and_text, mix
-from dimforge.plans.runtime import materialize
+from dimforge.plans.runtime import materialize, scratch_root
 
 LEAST = 400
 ANCHOR = 200
@@ -41,6 +41,13 @@ BUNDLE_BYTES = 1 << 15
 STRETCH = "doc_id bigint, start bigint, stop bigint, anchor bigint, key bigint"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, in columns: less than half the size of a checkpoint's rows."""
+    path = scratch_root(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Hasher:
     """Hashes of substrings of a text from running sums."""
 
@@ -231,13 +238,13 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, anchor: int = ANCHOR) ->
     copies = materialize(keyed.where(F.col("size") >= least).groupBy("size", "text_a", "text_b").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")))
     single = docs.join(small_side(copies.select("doc_id")), "doc_id", "left_semi")
 
-    found = materialize(all_stretches(single, least, anchor))
+    found = stored(all_stretches(single, least, anchor))
     kinds = found.groupBy("anchor", "key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "stop")).alias("one"))
-    kinds = materialize(kinds)
+    kinds = stored(kinds)
     whole = found.join(kinds.where("n > 1").select("anchor", "key"), ["anchor", "key"], "left_semi").select("doc_id", "start", "stop")
     groups = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     # One stretch stands for all equal ones: what it shares with a different stretch, they have had removed already.
-    rest = materialize(kinds.join(groups, "anchor").select("one.doc_id", "one.start", "one.stop", "anchor", "kinds"))
+    rest = stored(kinds.join(groups, "anchor").select("one.doc_id", "one.start", "one.stop", "anchor", "kinds"))
     spans = whole.union(differing(single, rest.where(F.col("kinds") <= MOST_TOGETHER), least))
     if not rest.where(F.col("kinds") > MOST_TOGETHER).isEmpty():
         spans = spans.union(one_by_one(single, rest.where(F.col("kinds") > MOST_TOGETHER), least))
