@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import decontaminate, fingerprint, jaccard_join, labelled, licences, pieces, quality, repeats, secrets, toxicity
+from dimforge.llm import decontaminate, fingerprint, jaccard_join, labelled, language_model, licences, pieces, quality, repeats, secrets, toxicity, vector_codes
+from dimforge.llm.sizes import small_side
 
 # A score of this much or more counts as label 1.
 CUT = 0.3
@@ -80,3 +82,20 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     rows = secrets.scan_secrets(docs, secrets.infer_formats(docs))
     return rows.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every text under a word model learned from six sevenths of the rows."""
+    rows = language_model.score_texts(table(spark, folder, "documents"), ~labelled.held_out(7, 2))
+    return rows.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codes of four bits, with its error and that of its label."""
+    rows, books = vector_codes.compress_vectors(table(spark, folder, "embeddings"))
+    by_label = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return rows.join(small_side(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

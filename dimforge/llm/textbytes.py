@@ -76,17 +76,29 @@ class WordHasher:
             self._down = np.cumprod(steps, dtype=np.uint64)
         return self._up, self._down
 
-    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every word, and for each document the index of its first word (one more than documents)."""
-        n = len(data)
-        if not n:
-            return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-        up, down = self._powers(n)
+    def lower(self, data: np.ndarray) -> np.ndarray:
+        """The bytes with A-Z lower-cased."""
+        return (self._lower[data] - np.uint64(1)).astype(np.uint8)
+
+    def spans(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every word."""
         inside = ~self._space[data]
-        first = np.zeros(n + 1, bool)
+        first = np.zeros(len(data) + 1, bool)
         first[offsets] = True  # a document border also ends a word
         starts = np.nonzero(inside & (first[:-1] | ~np.r_[False, inside[:-1]]))[0]
         ends = np.nonzero(inside & (first[1:] | ~np.r_[inside[1:], False]))[0] + 1
+        return starts, ends
+
+    def words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of every word, and for each document the index of its first word (one more than documents)."""
+        if not len(data):
+            return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return self.hash_spans(data, offsets, *self.spans(data, offsets))
+
+    def hash_spans(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words whose places are known."""
+        n = len(data)
+        up, down = self._powers(n)
         sums = np.cumsum(self._lower[data] * up[:n], dtype=np.uint64)
         before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
         hashes = (sums[ends - 1] - before) * down[starts] + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
