@@ -24,6 +24,7 @@ probability one; an empty table gives an empty result; other columns are ignored
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.llm.textbytes import WordHasher, groups, utf8
-from dimforge.plans.runtime import materialize
+from dimforge.plans.runtime import materialize, scratch_root
 
 # Text in a chunk, in bytes: some millions of tokens.
 CHUNK_BYTES = 16 << 20
@@ -41,6 +42,8 @@ CONTEXTS, PARENTS = 1 << 16, 1 << 8
 END = np.uint64(0x5851F42D4C957F2D)
 STRENGTH = 1.0
 
+# Pairs of one chunk, whose counts are small, and of the whole corpus.
+CHUNK_PAIRS = "chunk int, bucket int, words array<bigint>, sizes array<int>, contexts array<int>, counts array<int>"
 PAIRS = "bucket int, words array<bigint>, sizes array<int>, contexts array<int>, counts array<bigint>"
 
 
@@ -103,7 +106,7 @@ def _chunk_pairs(buckets: int):
                 _lists(t.words.view(np.int64), word_ends),
                 _lists(sizes, word_ends),
                 _lists(t.context.astype(np.int32), pair_ends),
-                _lists(counts, pair_ends),
+                _lists(counts.astype(np.int32), pair_ends),
             ],
             names=["chunk", "bucket", "words", "sizes", "contexts", "counts"],
         )
@@ -230,12 +233,23 @@ class Seating:
         self._pass_on()
 
 
+def _each_bucket(work: Callable[[pa.Table], pa.Table]):
+    """Apply ``work`` to every stored bucket, which is one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from work(pa.Table.from_batches([batch.slice(k, 1)])).to_batches()
+
+    return run
+
+
 def _sampled_tables(totals: Totals, sweep: int, inner: int):
     """Tables of every restaurant after some sweeps over each bucket."""
 
-    def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+    def run(table: pa.Table) -> pa.Table:
         d = Dishes.stored(table)
-        s = Seating(d, totals, np.random.default_rng([sweep, key[0].as_py()]))
+        s = Seating(d, totals, np.random.default_rng([sweep, table["bucket"][0].as_py()]))
         for _ in range(inner):
             s.sweep()
         low = np.bincount(d.context, s.tables, CONTEXTS).astype(np.int64)
@@ -246,7 +260,7 @@ def _sampled_tables(totals: Totals, sweep: int, inner: int):
     return run
 
 
-def _summary(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+def _summary(table: pa.Table) -> pa.Table:
     """Customers and dishes of every context, and how many counts of each level are one (level 3 to 5) or two (6 to 8)."""
     d = Dishes.stored(table)
     below = np.bincount(d.group, minlength=len(d.groups))
@@ -328,7 +342,7 @@ def _scores(tokens: int, words: int):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, sweeps: int = 3, inner: int = 2, samples: int = 4) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, sweeps: int = 2, inner: int = 2, samples: int = 3) -> DataFrame:
     """Log10 probability of every whole text under a model learned from the rows for which ``learn`` is true.
 
     Returns ``doc_id``, ``learn``, ``n_tokens``, ``n_known`` (tokens that occur in training texts),
@@ -339,11 +353,13 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 3, inner: int = 2,
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = max(-(-size // CHUNK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)).cast("int")).groupBy("chunk")
-    asked = materialize(chunked.applyInArrow(_chunk_pairs(chunks), f"chunk int, {PAIRS}"))
+    folder = scratch_root(docs.sparkSession, "word-pairs")
+    # Written as Parquet, which packs contexts and counts into a fraction of their size.
+    chunked.applyInArrow(_chunk_pairs(chunks), CHUNK_PAIRS).write.parquet(folder)
+    asked = docs.sparkSession.read.schema(CHUNK_PAIRS).parquet(folder)
     learned = materialize(asked.drop("chunk").groupBy("bucket").applyInArrow(_merge_pairs, PAIRS))
-    by_bucket = learned.groupBy("bucket")
 
-    seen = _collect_totals(by_bucket.applyInArrow(_summary, TOTALS), 10)
+    seen = _collect_totals(learned.mapInArrow(_each_bucket(_summary), TOTALS), 10)
     tokens, words = int(seen[0].sum()), int(seen[9, 0])
     once, twice = seen[3:6, 0].astype(float), seen[6:9, 0]
     discount = tuple(np.clip(once / np.maximum(once + 2 * twice, 1), 0.05, 0.95))
@@ -351,9 +367,9 @@ def score_texts(docs: DataFrame, learn: Column, sweeps: int = 3, inner: int = 2,
     for sweep in range(sweeps + 1):
         totals = Totals(discount, (seen[0], low.reshape(PARENTS, -1).sum(axis=1), float(high.sum())), (low, high, float(words)))
         if sweep < sweeps:
-            low, high = _collect_totals(by_bucket.applyInArrow(_sampled_tables(totals, sweep, inner), TOTALS), 2)
+            low, high = _collect_totals(learned.mapInArrow(_each_bucket(_sampled_tables(totals, sweep, inner)), TOTALS), 2)
             high = high[:PARENTS]
-    answers = asked.groupBy("bucket").cogroup(by_bucket).applyInArrow(_answers(totals, sweeps, inner, samples), "chunk int, bucket int, seen array<bigint>, logs array<float>")
+    answers = asked.groupBy("bucket").cogroup(learned.groupBy("bucket")).applyInArrow(_answers(totals, sweeps, inner, samples), "chunk int, bucket int, seen array<bigint>, logs array<float>")
     schema = "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, base_score double, score double"
     scored = chunked.cogroup(answers.groupBy("chunk")).applyInArrow(_scores(tokens, words), schema)
     return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
