@@ -18,7 +18,7 @@ def integer_vectors(rows: DataFrame, vector: str | Column, scale: int) -> DataFr
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
     usable = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST))
-    return rows.where(F.coalesce(usable, F.lit(False))).withColumn("whole", F.transform(scaled, lambda x: F.floor(x).cast("int")))
+    return rows.where(F.coalesce(usable, F.lit(False))).withColumn("whole", F.transform(scaled, lambda x: F.floor(x).try_cast("int")))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
