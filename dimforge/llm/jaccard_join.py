@@ -10,7 +10,7 @@ shingles as the smaller ``l`` of the two.
 Copies of one shingle set are joined as one class. Large groups of near copies are not
 expanded into pairs: their documents are first verified against the most typical document
 that shares a prefix shingle with them, and pairs are then formed only between documents
-that are not connected yet.
+that are not connected yet and whose sketches of all shingles, a few words each, allow the similarity.
 
 Defined cases: NULL and empty texts have no shingles and no links; a text shorter than
 a shingle is one shingle; equal texts are one class; other columns are ignored.
@@ -33,6 +33,8 @@ from dimforge.plans.runtime import materialize
 # Counters of the frequency table that orders shingles, and how many travel in one row. Its size is fixed.
 COUNTERS = 1 << 19
 BLOCK = 1 << 13
+# Bits of the sketch that tells most unlike pairs apart before any text is read.
+SKETCH_BITS = 512
 # Longest extension of a prefix that is considered.
 MOST_MATCHES = 6
 # Documents that share a token with more than this many are first compared with the most typical one.
@@ -107,14 +109,23 @@ def prefix_matches(counts: np.ndarray, n: int, base: int) -> int:
     return int(np.argmin(postings * (1 + n / 16 / asked)) + 1)
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of ``SKETCH_BITS`` hashed places, whether an odd number of shingles falls there.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    places = (mix(shingles) >> np.uint64(32)) % np.uint64(SKETCH_BITS)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = 80, width: int = 5) -> DataFrame:
-    """``(doc_id, n, matches, tokens)``: the prefix of each document's shingles in global order."""
+    """``(doc_id, n, matches, tokens, sketch)``: the prefix of each document's shingles in global order, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, table = WordHasher(), counts
         for batch in batches:
             for rows, data, offsets in document_groups(batch):
-                sizes, matches, tokens = [], [], []
+                sizes, matches, tokens, sketches = [], [], [], []
                 for s in hasher.shingles(data, offsets, width):
                     n = len(s)
                     often = table[(s % np.uint64(COUNTERS)).astype(np.int64)]
@@ -123,15 +134,23 @@ def prefixes(docs: DataFrame, counts: np.ndarray, percent: int = 80, width: int
                     ask = prefix_matches(often[order[: base + MOST_MATCHES]], n, base) if n else 0
                     sizes.append(n)
                     matches.append(ask)
+                    sketches.append(parity_sketch(s))
                     tokens.append(s[order[: base + ask - 1]].view(np.int64) if n else np.zeros(0, np.int64))
                 ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 flat = np.concatenate(tokens) if tokens else np.zeros(0, np.int64)
+                bits = np.frombuffer(b"".join(sketches), np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows], pa.array(sizes, pa.int32()), pa.array(matches, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                    names=["doc_id", "n", "matches", "tokens"],
+                    [
+                        batch.column(0)[rows],
+                        pa.array(sizes, pa.int32()),
+                        pa.array(matches, pa.int32()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                        pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * (SKETCH_BITS // 64), bits),
+                    ],
+                    names=["doc_id", "n", "matches", "tokens", "sketch"],
                 )
 
-    return id_and_text(docs).mapInArrow(run, "doc_id bigint, n int, matches int, tokens array<bigint>")
+    return id_and_text(docs).mapInArrow(run, "doc_id bigint, n int, matches int, tokens array<bigint>, sketch array<bigint>")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -175,9 +194,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     classes = keys.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
     firsts = materialize(classes.select(F.col("first_id").alias("doc_id")))
 
-    postings = materialize(prefixes(docs, shingle_counts(docs, width), percent, width).join(small_side(firsts), "doc_id", "left_semi")).select(
-        "doc_id", "n", "matches", F.posexplode("tokens").alias("place", "token")
-    )
+    marked = materialize(prefixes(docs, shingle_counts(docs, width), percent, width).join(small_side(firsts), "doc_id", "left_semi"))
+    postings = marked.select("doc_id", "n", "matches", F.posexplode("tokens").alias("place", "token"))
     # Most tokens have one holder. They are found by half of the token, which may keep a few of them.
     half = F.shiftright("token", 32).cast("int")
     repeated = postings.groupBy(half.alias("half")).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("half")
@@ -201,11 +219,13 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
         "token", "doc_id", "n", "matches", "place", F.coalesce("component", "doc_id").alias("part")
     )
     open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    mixed = materialize(placed.join(open_tokens, "token", "left_semi"))
+    mixed = materialize(placed.join(open_tokens, "token", "left_semi").join(marked.select("doc_id", "sketch"), "doc_id"))
     x, y = mixed.alias("x"), mixed.alias("y")
     ask = F.least("x.matches", "y.matches")
     # Earlier matches, of which l - 1 count, and what follows this place must reach the overlap the pair needs.
     reach = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + F.least(ask - 1, "x.place", "y.place")
+    # Sets as similar as asked for differ in few shingles, and their sketches in no more bits than that.
+    apart = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_BITS // 64))
     pairs = (
         x.join(
             y,
@@ -213,7 +233,8 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
             & (F.col("x.doc_id") < F.col("y.doc_id"))
             & (F.col("x.part") != F.col("y.part"))
             & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
-            & (reach * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent),
+            & (reach * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
+            & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)),
         )
         .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("found"), F.min(ask).alias("ask"))
