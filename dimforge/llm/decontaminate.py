@@ -23,6 +23,8 @@ from dimforge.llm.sizes import small_side
 from dimforge.plans.runtime import materialize
 
 WIDTH = 8
+# Share of a question's placeholders that must stand for one filling each.
+CONSISTENT = 0.5
 UNITS = ["%", "$", "€", "£", "kg", "g", "mg", "lb", "km", "m", "cm", "mm", "mi", "ft", "in", "l", "ml", "s", "min", "h", "hours", "days", "years", "dollars", "euros", "percent", "miles", "meters", "kilograms"]
 PUNCTUATION = ".,;:!?()[]{}\"'«»“”„"
 ENDS = [".", "!", "?", ":"]
@@ -60,7 +62,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) ->
     """``(doc_id, item_id, n_shared, n_windows, consistent)`` for documents that share windows with a question.
 
     ``n_windows`` is how many distinct windows the question has, ``n_shared`` how many of them the document
-    holds, ``consistent`` the share of placeholder fillings that stand for one filling of the document.
+    holds, ``consistent`` the share of placeholder fillings that stand for one filling, where the question occurs
+    most consistently.
     """
     items = materialize(
         with_words(benchmark.select("item_id", "text").where("item_id IS NOT NULL").dropDuplicates(["item_id", "text"])).where(F.size("forms") > 0)
@@ -75,34 +78,38 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) ->
 
     texts = with_words(docs.select("doc_id", "text").where("text IS NOT NULL"))
     found = reduce(DataFrame.unionByName, [windows(texts, w, "doc_id").join(small_side(known.where(F.col("width") == w).select("hash")), "hash", "left_semi") for w in widths])
-    hits = materialize(found.groupBy("doc_id", "hash").agg(F.min("at").alias("at")))
-    pairs = materialize(hits.join(asked.select("item_id", "hash", "width", F.col("at").alias("item_at")), "hash"))
+    # A question's words keep their distances, so windows at the same shift belong to one occurrence of it.
+    pairs = materialize(
+        found.distinct().join(asked.select("item_id", "hash", "width", F.col("at").alias("item_at")), "hash").withColumn("shift", F.col("at") - F.col("item_at"))
+    )
+    place = ["doc_id", "item_id", "shift"]
 
     # Only windows with placeholders need the words as they were written.
     slots = items.select("item_id", F.col("forms").alias("item_forms"), F.col("words").alias("item_words"))
     open_pairs = pairs.join(slots.where(F.exists("item_forms", lambda f: f.startswith("<"))), "item_id").withColumn(
         "offsets", F.filter(F.sequence(F.lit(0), F.col("width") - 1), lambda k: F.get("item_forms", F.col("item_at") + k).startswith("<"))
     )
-    asked_slots = open_pairs.select("doc_id", "item_id", "at", "item_at", "item_words", F.explode("offsets").alias("k")).select(
-        "doc_id", "item_id", (F.col("at") + F.col("k")).alias("at"), F.get("item_words", F.col("item_at") + F.col("k")).alias("asked")
+    asked_slots = open_pairs.select(*place, "at", "item_at", "item_words", F.explode("offsets").alias("k")).select(
+        *place, (F.col("at") + F.col("k")).alias("at"), F.get("item_words", F.col("item_at") + F.col("k")).alias("asked")
     ).distinct()
     written = with_words(docs.select("doc_id", "text").join(asked_slots.select("doc_id").distinct(), "doc_id", "left_semi")).select("doc_id", "words")
-    fillings = asked_slots.join(written, "doc_id").select("doc_id", "item_id", "asked", F.lower(F.get("words", "at")).alias("filled"))
-    consistent = (
-        fillings.groupBy("doc_id", "item_id", "asked")
-        .agg(F.count_distinct("filled").alias("n"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.avg(F.when(F.col("n") == 1, 1.0).otherwise(0.0)).alias("consistent"))
-    )
+    fillings = asked_slots.join(written, "doc_id").select(*place, "asked", F.lower(F.get("words", "at")).alias("filled"))
+    consistent = fillings.groupBy(*place, "asked").agg(F.count_distinct("filled").alias("n")).groupBy(*place).agg(F.avg(F.when(F.col("n") == 1, 1.0).otherwise(0.0)).alias("consistent"))
+    # Occurrences whose fillings contradict each other don't count, unless there are no others.
+    shown = pairs.join(consistent, place, "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+    good = F.col("consistent") >= CONSISTENT
     return (
-        pairs.groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("hash").alias("n_shared"))
+        shown.groupBy("doc_id", "item_id")
+        .agg(
+            F.count_distinct(F.when(good, F.col("hash"))).alias("n_good"),
+            F.count_distinct("hash").alias("n_all"),
+            F.max("consistent").alias("consistent"),
+        )
         .join(totals, "item_id")
-        .join(consistent, ["doc_id", "item_id"], "left")
-        .select("doc_id", "item_id", "n_shared", "n_windows", F.coalesce("consistent", F.lit(1.0)).alias("consistent"))
+        .select("doc_id", "item_id", F.when(F.col("n_good") > 0, F.col("n_good")).otherwise(F.col("n_all")).alias("n_shared"), "n_windows", "consistent")
     )
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.5, width: int = WIDTH) -> DataFrame:
     """The hits that hold at least ``share`` of a question's windows, with mostly consistent fillings."""
-    return benchmark_hits(docs, benchmark, width).where((F.col("n_shared") >= share * F.col("n_windows")) & (F.col("consistent") >= 0.5))
+    return benchmark_hits(docs, benchmark, width).where((F.col("n_shared") >= share * F.col("n_windows")) & (F.col("consistent") >= CONSISTENT))

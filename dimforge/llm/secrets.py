@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.automaton import Automaton
@@ -51,15 +51,13 @@ class Scanner:
             found += [(m.start(), 0, m.end()) for m in self.assign.finditer(text) if m.end(2) - m.start(2) >= 6]
         others = []
         for m in self.token.finditer(text):
-            token = m[0]
-            if token.isalpha():
-                continue
-            at = m.start()
+            token, at = m[0], m.start()
             sure = [(at + x.start(), k, at + x.end()) for k, pattern in ((1, self.access), (2, self.hex)) for x in pattern.finditer(token)]
             found += sure
+            # Letters alone are words, digits alone accounts or amounts.
             if not sure and any(c.isdigit() for c in token) and any(c.isalpha() for c in token):
                 others.append((at, 3, m.end(), token))
-        for a, k, b, token in others:
+        for a, k, b, token in others if self.formats else ():
             if any(x < b and a < y for x, _, y in found):
                 continue
             if any(f.likelihood(token) >= least for f, least in self.formats):
@@ -94,9 +92,11 @@ def infer_formats(docs: DataFrame) -> Formats:
             yield pd.DataFrame(rows, columns=["kind", "value"])
 
     values = docs.select("text").mapInPandas(label, "kind string, value string").distinct()
-    sample = [values.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(MOST_LABELLED) for k in KINDS[:3]]
+    # Spark cuts each kind to this many before the shuffle, so no task holds more.
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    sample = values.withColumn("place", place).where(F.col("place") <= MOST_LABELLED).orderBy("kind", "place")
     by_kind: dict[str, list[str]] = {}
-    for kind, value in sample[0].union(sample[1]).union(sample[2]).collect():  # at most three times MOST_LABELLED
+    for kind, value, _ in sample.collect():  # at most three times MOST_LABELLED
         by_kind.setdefault(kind, []).append(value)
     known = []
     for _, examples in sorted(by_kind.items()):
