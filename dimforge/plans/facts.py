@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.functions.keys import date_key, fits_decimal, in_calendar, line_total, time_key
+from dimforge.functions.keys import date_key, fits_decimal, in_calendar, keys_to_timestamp, line_total, time_key
 from dimforge.operators.lookup import anti_join_new_rows, first_failure, lookup_columns
 from dimforge.operators.ordering import assign_surrogate_keys, max_key
 from dimforge.operators.snapshot import fill_open_milestones, milestone_keys, milestone_times
@@ -127,6 +127,25 @@ def fact_order_line_build(
     return conform(new, "fact_order_line"), rejects
 
 
+def reload_lines(src: Sources, dims: Dimensions, current: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return ``(rows, rejects)`` for all lines of ``src``, built as if none was stored.
+
+    ``stored`` are those of ``current`` that they will replace: accepted lines among them keep their
+    surrogate key, and others get keys after the largest of ``current``.
+    """
+    ensure_unique(src["order_line"], ["line_id"], "order_line")
+    lines = materialize(classified_lines(src, dims))
+    rejects = lines.where(F.col("reason").isNotNull()).select(
+        F.col("order_line_bk").alias("line_id"), F.col("order_id_bk").alias("order_id"), "reason"
+    )
+    accepted = lines.where(F.col("reason").isNull()).drop("reason")
+    keys = stored.select("order_line_bk", "sales_order_pk")
+    known = accepted.join(keys, "order_line_bk")
+    new = accepted.join(keys, "order_line_bk", "left_anti")
+    new = assign_surrogate_keys(new, BUSINESS_KEYS["fact_order_line"], "sales_order_pk", max_key(current, "sales_order_pk"))
+    return conform(known, "fact_order_line").unionByName(conform(new, "fact_order_line")), rejects
+
+
 def report_lines(src: Sources, dims: Dimensions) -> DataFrame:
     """Accepted lines for reports, with the line id as key; nothing is numbered or stored.
 
@@ -217,6 +236,28 @@ def fact_order_life_cycle(src: Sources, dims: Dimensions, current: DataFrame | N
     return snap
 
 
+def lifecycle_changes(src: Sources, dims: Dimensions, current: DataFrame | None = None) -> DataFrame:
+    """The rows that a refresh opens or changes, with ``open_before``: the milestones that were NULL (NULL for a new order)."""
+    fresh = materialize(lifecycle_rows(src, dims))
+    if current is None:
+        return _keyed_snapshot(fresh, 0).withColumn("open_before", F.lit(None).cast("array<string>"))
+    missing = F.array_compact(F.array(*[F.when(F.col(f"fk_date_{m}").isNull(), F.lit(m)) for m in MILESTONE_STATUS]))
+    stored = conform(current, "fact_order_life_cycle").withColumn("open_before", missing)
+    filled = fill_open_milestones(stored, fresh, "order_bk", list(MILESTONE_STATUS)).where(F.size(missing) < F.size("open_before"))
+    new = _keyed_snapshot(anti_join_new_rows(fresh, current, ["order_bk"]), max_key(current, "order_pk"))
+    return filled.unionByName(new.withColumn("open_before", F.lit(None).cast("array<string>")))
+
+
+def filled_milestones(changes: DataFrame) -> DataFrame:
+    """``(order_id, milestone, change, reached_at)``: every milestone that changed rows have now and had not before."""
+    times = [F.struct(F.lit(m).alias("milestone"), F.lit(m.removeprefix("ordered_")).alias("name"), keys_to_timestamp(f"fk_date_{m}", f"fk_time_{m}").alias("reached_at")) for m in MILESTONE_STATUS]
+    rows = changes.select(F.col("order_bk").alias("order_id"), "open_before", F.explode(F.array(*times)).alias("m"))
+    new = F.col("open_before").isNull()
+    return rows.where(F.col("m.reached_at").isNotNull() & (new | F.array_contains("open_before", F.col("m.milestone")))).select(
+        "order_id", F.col("m.name").alias("milestone"), F.when(new, "opened").otherwise("filled").alias("change"), "m.reached_at"
+    )
+
+
 def report_lifecycle(src: Sources, dims: Dimensions) -> DataFrame:
     """The snapshot for reports, with the order id as key."""
     return conform(lifecycle_rows(src, dims).withColumn("order_pk", F.col("order_bk")), "fact_order_life_cycle")

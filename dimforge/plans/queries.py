@@ -15,6 +15,7 @@ from dimforge.plans import analytics as A
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import quality as Q
+from dimforge.plans import mart as MT
 from dimforge.plans import models as M
 from dimforge.plans import reports as R
 from dimforge.plans import warehouse as W
@@ -294,6 +295,14 @@ def fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.fact_load(spark, _src(spark, source_dir), scratch_root(spark, "facts"), DEFAULT_LOAD_TS)
 
 
+def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored sales totals by day, month, quarter and year, which reports read without the order lines."""
+    src, loader = _src(spark, source_dir), W.WarehouseLoader(spark, scratch_root(spark, "mart"), DEFAULT_LOAD_TS, quarantine=False)
+    loader.load_lines(src, loader.load_dimensions(src))
+    MT.refresh_sales(loader)
+    return MT.sales_mart(loader)
+
+
 def warehouse_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.warehouse_load(spark, _src(spark, source_dir), scratch_root(spark, "warehouse"), DEFAULT_LOAD_TS)
 

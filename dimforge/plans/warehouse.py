@@ -3,19 +3,24 @@
 Every table is rebuilt from the published tables it depends on plus the
 sources: dimensions are upserted (Type 1, stored keys never change), the bridge
 is refreshed whole books at a time, the line fact only appends lines it has
-not stored (older files stay as they are), and the lifecycle snapshot only fills milestones that are still
-NULL. A rerun with unchanged input therefore publishes the same rows, and a
+not stored, and the lifecycle snapshot only fills milestones that are still
+NULL.
+
+The line fact is stored by month, so a range of dates is read, and one month corrected, without
+touching the others. The lifecycle snapshot stores only the rows that a refresh changed, beside
+the older ones; reading takes the newest row of each order. A rerun with unchanged input therefore publishes the same rows, and a
 run that stops part-way can simply be started again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.functions.keys import fixed_time
 from dimforge.operators.checks import domain_violation, null_violation
 from dimforge.operators.scd1 import diff_by_key, scd1_upsert
 from dimforge.plans import dimensions as D
@@ -31,6 +36,7 @@ from dimforge.plans.model import (
     conform,
     required_columns,
 )
+from dimforge.plans.runtime import materialize
 from dimforge.sources.reader import Sources
 from dimforge.sources.store import TableStore
 
@@ -62,6 +68,14 @@ _ROLE_KEYS = {
     ]
 }
 
+# Tables stored in slices, and the column made for it.
+SLICES = {"fact_order_line": "month"}
+# Tables whose appended rows replace earlier ones, by key. After so many appends they are stored whole again.
+REPLACED_BY_KEY = {"fact_order_life_cycle": ["order_bk"]}
+MOST_CHANGES = 16
+LIFECYCLE_CHANGES = "changes_fact_order_life_cycle"
+LINE_REJECTS = "rejects_fact_order_line"
+
 
 def table_violations(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of one table: rows ``(table_name, check_name, violations)`` for the four checks."""
@@ -131,6 +145,13 @@ def split_quarantine(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]
     return good, bad
 
 
+def read_published(store: TableStore, table: str, version: int | None = None) -> DataFrame | None:
+    """The rows of a warehouse table in a version (the current one by default), or None before its first."""
+    if table in REPLACED_BY_KEY:
+        return store.read_latest(table, REPLACED_BY_KEY[table], WAREHOUSE_SCHEMAS[table], version)
+    return store.read(table, WAREHOUSE_SCHEMAS[table], version)
+
+
 class WarehouseLoader:
     """Loads the eleven warehouse tables into a ``TableStore`` in dependency order.
 
@@ -162,30 +183,37 @@ class WarehouseLoader:
     # -- storage helpers --------------------------------------------------------------
 
     def current(self, table: str) -> DataFrame | None:
-        """The published table, or None before its first non-empty version."""
-        return self.store.read(table, WAREHOUSE_SCHEMAS[table])
+        """The published table, or None before its first version."""
+        return read_published(self.store, table)
+
+    def lines_of_months(self, first: int, last: int) -> DataFrame:
+        """The stored order lines of the months ``first`` to ``last`` (``yyyyMM``); no other month is read."""
+        return self.store.read("fact_order_line", WAREHOUSE_SCHEMAS["fact_order_line"], where=F.col("month").between(first, last))
 
-    def create_missing(self) -> None:
-        for table in LOAD_ORDER:
-            self.store.create_if_missing(table, WAREHOUSE_SCHEMAS[table])
+    def create_missing(self, *tables: str) -> None:
+        for table in tables or LOAD_ORDER:
+            self.store.create_if_missing(table, WAREHOUSE_SCHEMAS[table], SLICES.get(table))
 
     def _parents(self) -> dict[str, DataFrame]:
         return {t: df for t in LOAD_ORDER if (df := self.current(t)) is not None}
 
-    def publish(self, table: str, df: DataFrame, quarantined: int = 0, *, append: bool = False) -> DataFrame:
-        """Stage the new complete version, check it, then make it current.
+    def publish(self, table: str, df: DataFrame, quarantined: int = 0, *, append: bool = False, replace: Iterable[str] = ()) -> DataFrame:
+        """Stage the new version, check it, then make it current.
 
-        With ``append``, ``df`` holds only rows with new keys: just these are written and checked.
+        With ``append``, ``df`` holds only new or changed rows: just these are written and checked. With
+        ``replace``, it holds all rows of the slices named there.
         """
-        bk = BUSINESS_KEYS[table]
-        version = self.store.stage(table, conform(df, table), sort_within=bk, bloom_filter=bk[:1])
+        bk, rows = BUSINESS_KEYS[table], conform(df, table)
+        if table in SLICES:
+            rows = rows.withColumn(SLICES[table], F.expr("fk_date div 100").cast("int"))
+        version = self.store.stage(table, rows, sort_within=bk, bloom_filter=bk[:1], partition_by=[SLICES[table]] if table in SLICES else None)
         staged = self.store.read_staged(table, version, WAREHOUSE_SCHEMAS[table])
         checks = table_violations(table, staged, self._parents())
         bad = checks.where(F.col("check_name").isin(*self.enforced) & (F.col("violations") > 0)).collect()
         if bad:
             raise IntegrityError(f"{table}: " + ", ".join(f"{r.check_name}={r.violations}" for r in bad))
-        self.store.commit(table, version, append=append)
-        if append:
+        self.store.commit(table, version, append=append, replace=replace)
+        if append or replace:
             staged = self.current(table)
         self.counts[table] = (staged.count(), quarantined)
         if self.on_published is not None:
@@ -198,21 +226,78 @@ class WarehouseLoader:
 
     def upsert_dimension(self, table: str, rows: DataFrame) -> DataFrame:
         """Type 1 upsert of one dimension's rows into its stored table, then publish."""
-        self.store.create_if_missing(table, WAREHOUSE_SCHEMAS[table])
+        self.create_missing(table)
         return self._dimension(table, rows)
 
     def refresh_bridge(self, rows: DataFrame) -> DataFrame:
         """Bring the stored bridge to ``rows`` (whole books), keeping keys and insert times of surviving pairs."""
-        self.store.create_if_missing("dim_book_author", WAREHOUSE_SCHEMAS["dim_book_author"])
+        self.create_missing("dim_book_author")
         current = self._stored_or_none("dim_book_author")
         return self.publish("dim_book_author", D.refresh_bridge(current, rows, self.load_ts))
 
     def refresh_lifecycle(self, src: Sources, dims: Dimensions | None = None) -> DataFrame:
-        """Open new orders and fill NULL milestones of the stored snapshot from the whole history."""
-        self.store.create_if_missing("fact_order_life_cycle", WAREHOUSE_SCHEMAS["fact_order_life_cycle"])
-        dims = dims or self.published_dimensions()
-        life = FCT.fact_order_life_cycle(src, dims, self._stored_or_none("fact_order_life_cycle"))
-        return self.publish("fact_order_life_cycle", life)
+        """Open new orders and fill NULL milestones of the stored snapshot from the whole history.
+
+        Only rows that change are written. What changed is stored too, as one row per order and milestone.
+        """
+        table = "fact_order_life_cycle"
+        self.create_missing(table)
+        stored = self._stored_or_none(table)
+        changed = materialize(FCT.lifecycle_changes(src, dims or self.published_dimensions(), stored))
+        self.store.publish(LIFECYCLE_CHANGES, FCT.filled_milestones(changed))
+        if len(self.store.parts(table, self.store.current_version(table))) > MOST_CHANGES:
+            kept = stored.join(changed.select("order_bk"), "order_bk", "left_anti")
+            return self.publish(table, conform(kept, table).unionByName(conform(changed, table)))
+        return self.publish(table, changed, append=stored is not None)
+
+    def reload_line_month(self, src: Sources, year: int, month: int) -> DataFrame:
+        """Build the order lines of one month again and put them in the place of the stored ones.
+
+        Lines that stay keep their key; lines no longer accepted leave the fact and are stored as
+        rejected. All files of other months stay as they are.
+        """
+        table, name = "fact_order_line", year * 100 + month
+        self.create_missing(table)
+        start = _dt.datetime(year, month, 1)
+        end = _dt.datetime(year + month // 12, month % 12 + 1, 1)
+        orders = src["cust_order"].where((F.col("order_date") >= fixed_time(start)) & (F.col("order_date") < fixed_time(end)))
+        lines = src["order_line"].join(orders.select("order_id").distinct(), "order_id", "left_semi")
+        stored = self.current(table)
+        rows, rejects = FCT.reload_lines(src.replace(cust_order=orders, order_line=lines), self.published_dimensions(), stored, self.lines_of_months(name, name))
+        rows = materialize(rows)
+        elsewhere = stored.where(F.expr("fk_date div 100") != name).join(rows.select("order_line_bk"), "order_line_bk", "left_semi")
+        if not elsewhere.isEmpty():
+            raise IntegrityError(f"{table}: lines of {name} are also stored in other months")
+        out = self.publish(table, rows, replace=[f"{SLICES[table]}={name}"])
+        before = self.store.read(LINE_REJECTS)
+        if before is not None:
+            rejects = before.join(lines.select("line_id"), "line_id", "left_anti").unionByName(rejects)
+        self.store.publish(LINE_REJECTS, rejects)
+        return out
+
+    def replay_rejects(self, src: Sources) -> DataFrame:
+        """Try the rejected order lines again; returns ``(line_id, order_id, reason_before, loaded, reason_after)``.
+
+        Lines that are accepted now are appended with new keys and leave the stored rejects. The fact is
+        published first: after a stop in between, a repeated replay finds the recovered lines stored and drops them.
+        """
+        held = self.store.read(LINE_REJECTS)
+        retried = src.replace(order_line=src["order_line"].join(held.select("line_id"), "line_id", "left_semi"))
+        new, rejects = FCT.fact_order_line_build(retried, self.published_dimensions(), self._stored_or_none("fact_order_line"))
+        self.publish("fact_order_line", new, append=True)
+        self.store.publish(LINE_REJECTS, rejects)
+        after = self.store.read(LINE_REJECTS).select("line_id", F.col("reason").alias("reason_after"))
+        return held.withColumnRenamed("reason", "reason_before").join(after, "line_id", "left").select(
+            "line_id", "order_id", "reason_before", F.col("reason_after").isNull().alias("loaded"), "reason_after"
+        )
+
+    def compact_lines(self) -> int:
+        """Store every month of order lines in one folder again and drop files that no reader needs; returns how many months changed."""
+        table = "fact_order_line"
+        bk = BUSINESS_KEYS[table]
+        months = self.store.compact(table, WAREHOUSE_SCHEMAS[table], SLICES[table], sort_within=bk, bloom_filter=bk[:1])
+        self.store.remove_unused(table)
+        return months
 
     def _dimension(self, table: str, rows: DataFrame) -> DataFrame:
         quarantined = 0
@@ -259,16 +344,22 @@ class WarehouseLoader:
             c("dim_book_author"),
         )
 
+    def load_lines(self, src: Sources, dims: Dimensions | None = None) -> int:
+        """Append the order lines that are not stored yet; returns how many of the others were rejected."""
+        self.create_missing("fact_order_line")
+        dims = dims or self.published_dimensions()
+        new_lines, rejects = FCT.fact_order_line_build(src, dims, self._stored_or_none("fact_order_line"))
+        self.store.publish(LINE_REJECTS, rejects)
+        n_rejected = self.store.read(LINE_REJECTS).count()
+        self.publish("fact_order_line", new_lines, n_rejected, append=True)
+        return n_rejected
+
     def load_facts(self, src: Sources, dims: Dimensions | None = None) -> dict[str, int]:
         """Publish both facts; returns rejected source rows per fact."""
         self.create_missing()
         dims = dims or self.published_dimensions()
-        new_lines, rejects = FCT.fact_order_line_build(src, dims, self._stored_or_none("fact_order_line"))
-        self.store.publish("rejects_fact_order_line", rejects)
-        n_rejected = self.store.read("rejects_fact_order_line").count()
-        self.publish("fact_order_line", new_lines, n_rejected, append=True)
-        life = FCT.fact_order_life_cycle(src, dims, self._stored_or_none("fact_order_life_cycle"))
-        stored_life = self.publish("fact_order_life_cycle", life, 0)
+        n_rejected = self.load_lines(src, dims)
+        stored_life = self.refresh_lifecycle(src, dims)
         orders = src["cust_order"].select("order_id").distinct()
         missing = orders.join(stored_life.select(F.col("order_bk").alias("order_id")), "order_id", "left_anti").count()
         return {"fact_order_line": n_rejected, "fact_order_life_cycle": missing}
@@ -315,7 +406,7 @@ def fact_load(spark: SparkSession, src: Sources, root: str, load_ts: _dt.datetim
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     store = TableStore(spark, root)
-    return {t: df for t in LOAD_ORDER if (df := store.read(t, WAREHOUSE_SCHEMAS[t])) is not None}
+    return {t: df for t in LOAD_ORDER if (df := read_published(store, t)) is not None}
 
 
 def integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +425,7 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     A row counts once, under the first rule it breaks.
     """
     store = TableStore(spark, root)
-    kept_out = store.read("rejects_fact_order_line").select(F.lit("fact_order_line").alias("table_name"), "reason")
+    kept_out = store.read(LINE_REJECTS).select(F.lit("fact_order_line").alias("table_name"), "reason")
     for t in LOAD_ORDER:
         if store.exists(f"quarantine_{t}"):
             kept_out = kept_out.unionByName(store.read(f"quarantine_{t}").select("table_name", "reason"))
@@ -346,8 +437,7 @@ def compare_versions(spark: SparkSession, root: str, before: dict[str, int]) ->
     store = TableStore(spark, root)
     parts = []
     for t in LOAD_ORDER:
-        old = store.read(t, WAREHOUSE_SCHEMAS[t], version=before[t])
-        new = store.read(t, WAREHOUSE_SCHEMAS[t])
+        old, new = read_published(store, t, before[t]), read_published(store, t)
         parts.append(diff_by_key(old, new, BUSINESS_KEYS[t]).select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:
