@@ -29,8 +29,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
 
     Solves ``r(i) = (1 - d) / N + d * sum_j r(j) * w(i, j) / W(j)`` by power
     iteration; each round is one join and one aggregation, with lineage cut by
-    a checkpoint. Stops when ranks change by less than ``tol`` of the mean rank on average, and
-    fails if that takes more than ``max_rounds``.
+    a checkpoint. Stops when no rank changes by more than ``tol`` of itself, and
+    fails if that takes more than ``max_rounds``. Without edges there are no ranks.
     """
     directed = (
         edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.col("w").cast("double").alias("w"))
@@ -40,6 +40,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
     transitions = materialize(directed.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
     nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
     ranks = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
         contrib = (
@@ -52,9 +54,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rou
                 "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
             )
         )
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(F.max(F.abs(F.col("rank") / F.col("old") - 1))).first()[0]
         ranks = new
-        if delta < tol:  # ranks sum to 1, so this is relative to the mean rank of 1 / n
+        if delta < tol:
             return ranks
     raise RuntimeError(f"PageRank has not converged after {max_rounds} rounds")
 

@@ -529,7 +529,7 @@ def _step_name(step: Column) -> Column:
 
 
 def order_funnel(life: DataFrame) -> DataFrame:
-    """Orders reaching each milestone and their share of received orders (one aggregate)."""
+    """Orders reaching each milestone and their share of received orders (one aggregate; NULL if none was received)."""
     counts = life.agg(*[F.count(f"fk_date_{stem}").alias(name) for name, stem in _STEM.items()])
     rows = F.array(
         *[
@@ -537,7 +537,7 @@ def order_funnel(life: DataFrame) -> DataFrame:
                 F.lit(name).alias("milestone"),
                 F.lit(step).alias("step"),
                 F.col(name).cast("bigint").alias("orders"),
-                (F.col(name) / F.col("received")).cast("double").alias("share"),
+                F.try_divide(name, "received").cast("double").alias("share"),
             )
             for step, name in enumerate(MILESTONE_NAMES, start=1)
         ]

@@ -110,3 +110,13 @@ def test_heavy_books_of_each_month(spark, data_root):
     for key, r in found.items():
         assert exact[key] >= 0.009 * total[key[0]] and r.month_lines == total[key[0]]
         assert abs(r.est_lines - exact[key]) <= 0.001 * r.month_lines
+
+
+def test_no_ranks_and_no_shares_without_rows(spark):
+    from dimforge.plans.analytics import copurchase_pagerank
+    from dimforge.plans.model import WAREHOUSE_SCHEMAS
+    from dimforge.plans.reports import order_funnel
+
+    assert copurchase_pagerank(spark.createDataFrame([], "book_a bigint, book_b bigint, orders bigint")).count() == 0
+    funnel = order_funnel(spark.createDataFrame([], WAREHOUSE_SCHEMAS["fact_order_life_cycle"])).collect()
+    assert [(r.step, r.orders, r.share) for r in funnel] == [(k, 0, None) for k in range(1, 7)]
