@@ -218,8 +218,11 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
     placed = held.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "token", "doc_id", "n", "matches", "place", F.coalesce("component", "doc_id").alias("part")
     )
-    open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
-    mixed = materialize(placed.join(open_tokens, "token", "left_semi").join(marked.select("doc_id", "sketch"), "doc_id"))
+    open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), (F.count(F.lit(1)) > LARGE_GROUP).alias("large"))
+    met = placed.join(open_tokens.where("low < high").select("token", "large"), "token")
+    # Only large groups form so many pairs that sketches are worth moving.
+    sketched = met.where("large").join(marked.select("doc_id", "sketch"), "doc_id")
+    mixed = materialize(met.where("not large").withColumn("sketch", F.lit(None).cast("array<bigint>")).unionByName(sketched).drop("large"))
     x, y = mixed.alias("x"), mixed.alias("y")
     ask = F.least("x.matches", "y.matches")
     # Earlier matches, of which l - 1 count, and what follows this place must reach the overlap the pair needs.
@@ -234,7 +237,7 @@ def jaccard_components(docs: DataFrame, percent: int = 80, width: int = 5) -> Da
             & (F.col("x.part") != F.col("y.part"))
             & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
             & (reach * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
-            & (apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)),
+            & (F.coalesce(apart, F.lit(0)) * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)),
         )
         .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("found"), F.min(ask).alias("ask"))
