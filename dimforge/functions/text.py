@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def collapse_spaces_lower(c: Column) -> Column:
-    """Trim outer white space, collapse inner runs to one space and lower-case (Unicode aware)."""
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"\s+", " "))
+def trim_lower(c: Column | str) -> Column:
+    """Remove leading and trailing white space (any of Unicode's) and lower-case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def trim_lower(c: Column) -> Column:
-    """Remove leading and trailing white space and lower-case."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+def collapse_spaces_lower(c: Column | str) -> Column:
+    """The same, and inner runs of white space become one space."""
+    return F.regexp_replace(trim_lower(c), r"(?U)\s+", " ")
 
 
 def isbn13_status(isbn: Column) -> tuple[Column, Column]:

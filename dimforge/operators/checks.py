@@ -74,3 +74,28 @@ def null_violation(columns: list[str]):
         reason = F.lit(f"null {c}")
         expr = F.when(cond, reason) if expr is None else expr.when(cond, reason)
     return expr.otherwise(F.lit(None).cast("string"))
+
+
+def does_not_fit(column: str, type_name: str):
+    """True when a value is lost by a cast to ``type_name``; a NULL always fits."""
+    return F.col(column).isNotNull() & F.col(column).try_cast(type_name).isNull()
+
+
+def size_violation(types: dict[str, str]):
+    """Column expression: the first column whose value does not fit its declared type, else NULL."""
+    return F.coalesce(*[F.when(does_not_fit(c, t), F.lit(f"too_large {c}")) for c, t in types.items()])
+
+
+def rule_violations(df: DataFrame, required: list[str], limits: dict[str, int], types: dict[str, str]) -> DataFrame:
+    """``(column_name, rule, rows_checked, violations)`` for all rules of a table, counted in one pass.
+
+    Rules are ``not_null`` for the ``required`` columns, ``length`` for texts and ``size`` for numbers that must fit a
+    type. Values are tested as they are, before any cast. A row counts under every rule that it breaks; an empty table has
+    no violations.
+    """
+    broken = {(c, "not_null"): F.col(c).isNull() for c in required}
+    broken |= {(c, "length"): F.char_length(F.col(c)) > F.lit(n) for c, n in limits.items()}
+    broken |= {(c, "size"): does_not_fit(c, t) for c, t in types.items()}
+    totals = df.agg(F.count(F.lit(1)).alias("rows_checked"), *[F.count_if(test).alias(f"n{k}") for k, test in enumerate(broken.values())])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"n{k}").alias("violations")) for k, (c, rule) in enumerate(broken)]
+    return totals.select("rows_checked", F.inline(F.array(*rows))).select("column_name", "rule", "rows_checked", "violations")

@@ -40,9 +40,7 @@ def keyed(table: str, rows: DataFrame, current: DataFrame | None = None) -> Data
 
 def ship_method_rows(shipping_method: DataFrame) -> DataFrame:
     """Id, name and flat cost per delivery option, copied unchanged."""
-    return shipping_method.select(
-        F.col("method_id").alias("method_id_bk"), "method_name", F.col("cost").cast("decimal(10,2)").alias("cost")
-    )
+    return shipping_method.select(F.col("method_id").alias("method_id_bk"), "method_name", "cost")
 
 
 def dim_ship_method(src: Sources, current: DataFrame | None = None) -> DataFrame:

@@ -121,6 +121,13 @@ TEXT_LIMITS: dict[str, dict[str, int]] = {
     },
 }
 
+# Numbers whose declared type is narrower than what a source may deliver.
+SIZED_NUMBERS: dict[str, dict[str, str]] = {
+    "dim_ship_method": {"cost": "decimal(10,2)"},
+    "dim_book": {"num_pages": "smallint"},
+    "fact_order_line": {"ship_method_cost": "decimal(10,2)", "price": "decimal(10,2)", "total_price": "decimal(10,2)"},
+}
+
 # Columns that may hold NULL; every other dimension column is required.
 NULLABLE = {
     "dim_customer": {"address_id", "status_id", "ssc"},

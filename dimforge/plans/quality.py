@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions.keys import in_calendar
-from dimforge.functions.text import isbn13_status
+from dimforge.functions.keys import in_calendar, line_total
+from dimforge.functions.text import collapse_spaces_lower, isbn13_status, trim_lower
 from dimforge.operators.checks import check_domain as _domain
 from dimforge.operators.checks import check_foreign_key as _fk
 from dimforge.operators.checks import check_not_null as _not_null
 from dimforge.operators.checks import check_unique as _unique
-from dimforge.plans.model import BUSINESS_KEYS, TEXT_LIMITS, required_columns
+from dimforge.operators.checks import rule_violations
+from dimforge.plans import dimensions as D
+from dimforge.plans.facts import classified_lines
+from dimforge.plans.model import BUSINESS_KEYS, SIZED_NUMBERS, SURROGATE_KEYS, TEXT_LIMITS, Dimensions, required_columns
 from dimforge.sources.reader import Sources
 from dimforge.sources.schemas import MILESTONE_STATUS, SOURCE_KEYS
 
@@ -89,6 +92,44 @@ def dimension_overlong_text(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(parts)
 
 
+def _unconverted_rows(src: Sources) -> dict[str, DataFrame]:
+    """Rows of the dimensions and the line fact with the values of the sources; the business key serves as surrogate key."""
+    def keyed(table: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SURROGATE_KEYS[table], F.col(BUSINESS_KEYS[table][0]))
+
+    ship, addr = keyed("dim_ship_method", D.ship_method_rows(src["shipping_method"])), keyed("dim_address", D.address_rows(src))
+    links = D.cust_add_rows(src, addr)
+    customer, author, book = keyed("dim_customer", D.customer_rows(src, links)), keyed("dim_author", D.author_rows(src)), keyed("dim_book", D.book_rows(src))
+    bridge = keyed("dim_book_author", D.book_author_rows(src, book, author)).withColumn("dwh_insert_date", F.localtimestamp())
+    # Lines that only fail for a missing or too large amount are tested here too.
+    lines = classified_lines(src, Dimensions(ship, addr, customer, book=book))
+    lines = lines.where(F.col("reason").isNull() | F.col("reason").isin("null_price", "overflow"))
+    return {
+        "dim_ship_method": ship,
+        "dim_address": addr,
+        "dim_cust_add": keyed("dim_cust_add", links),
+        "dim_customer": customer,
+        "dim_author": author,
+        "dim_book": book,
+        "dim_book_author": bridge,
+        "fact_order_line": lines.withColumn("total_price", line_total("price", "qty", "ship_method_cost")),
+    }
+
+
+def load_rule_report(src: Sources) -> DataFrame:
+    """Violations of every rule of the warehouse tables, tested before values are converted, one pass per table.
+
+    ``(table_name, column_name, rule, rows_checked, violations)``, rules without violations included. The sources may
+    have wider types than the warehouse: a value that doesn't fit is counted, and neither fails the job nor becomes NULL.
+    """
+    parts = []
+    for table, rows in _unconverted_rows(src).items():
+        required = ["price"] if table == "fact_order_line" else required_columns(table)
+        found = rule_violations(rows, required, TEXT_LIMITS.get(table, {}), SIZED_NUMBERS.get(table, {}))
+        parts.append(found.select(F.lit(table).alias("table_name"), "*"))
+    return _union_all(parts)
+
+
 def isbn_validation(src: Sources) -> DataFrame:
     """Each book's ISBN-13 classified as valid, missing, malformed or failing its check digit."""
     book = src["book"]
@@ -151,8 +192,7 @@ def _duplicate_groups(df: DataFrame, norm_col: str, id_col: str, out_ids: str, o
 
 def duplicate_customer_emails(src: Sources) -> DataFrame:
     """Accounts sharing an email once case and surrounding white space are ignored."""
-    norm = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    df = src["store_customer"].select("customer_id", norm.alias("email_norm")).where(
+    df = src["store_customer"].select("customer_id", trim_lower("email").alias("email_norm")).where(
         F.col("email_norm").isNotNull() & (F.col("email_norm") != "")
     )
     out = _duplicate_groups(df, "email_norm", "customer_id", "customer_ids", "customer_count")
@@ -161,9 +201,7 @@ def duplicate_customer_emails(src: Sources) -> DataFrame:
 
 def duplicate_author_names(src: Sources) -> DataFrame:
     """Author ids whose names are equal once case and white space are ignored (accents kept)."""
-    trimmed = F.regexp_replace(F.col("author_name"), r"(?U)^\s+|\s+$", "")
-    norm = F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
-    df = src["author"].select("author_id", norm.alias("name_norm")).where(
+    df = src["author"].select("author_id", collapse_spaces_lower("author_name").alias("name_norm")).where(
         F.col("name_norm").isNotNull() & (F.col("name_norm") != "")
     )
     out = _duplicate_groups(df, "name_norm", "author_id", "author_ids", "author_count")

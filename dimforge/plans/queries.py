@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.keys import date_key, in_calendar, time_key
 from dimforge.plans import analytics as A
+from dimforge.plans import customers as C
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import quality as Q
@@ -25,6 +26,7 @@ from dimforge.plans.calendar import dim_time as _dim_time
 from dimforge.plans.model import Dimensions
 from dimforge.plans.runtime import materialize, scratch_root
 from dimforge.sources.reader import Sources
+from dimforge.sources.store import TableStore
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -141,6 +143,7 @@ customer_rfm = _line_report(R.customer_rfm)
 first_purchase_books = _line_report(R.first_purchase_books)
 co_purchased_books = _line_report(R.co_purchased_books)
 customer_lifetime_value = _line_report(R.customer_lifetime_value)
+order_charge_split = _line_report(R.order_charge_split)
 approx_top_books_by_month = _line_report(R.approx_top_books_by_month)
 approx_distinct_customers_by_book_month = _line_report(R.approx_distinct_customers_by_book_month)
 
@@ -209,6 +212,7 @@ def _both_facts(fn, with_dims: bool = True):
 
 drill_across = _both_facts(R.drill_across)
 customer_order_history = _both_facts(R.customer_order_history)
+buyer_features_at_order = _both_facts(R.buyer_features_at_order)
 revenue_by_outcome = _both_facts(R.revenue_by_outcome, with_dims=False)
 orders_without_lines = _both_facts(R.orders_without_lines, with_dims=False)
 
@@ -221,6 +225,13 @@ def multi_address_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.multi_address_customers(report_dimensions(_src(spark, source_dir)))
 
 
+def customer_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with the accounts, orders and revenue of everyone who shares their email."""
+    src = _src(spark, source_dir)
+    dims = report_dimensions(src)
+    return C.merge_customers(TableStore(spark, scratch_root(spark, "accounts")), src["store_customer"], _line(src, dims), dims)
+
+
 # --- quality --------------------------------------------------------------------------------
 
 
@@ -367,6 +378,13 @@ def return_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.return_propensity_model(*_model_inputs(_src(spark, source_dir)))
 
 
+def book_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies of each book forecast for every month of 2024, beside those sold."""
+    src = _src(spark, source_dir)
+    dims = report_dimensions(src)
+    return M.book_demand_forecast(_line(src, dims), dims)
+
+
 def book_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     dims = order_dimensions(src)

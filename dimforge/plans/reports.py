@@ -731,6 +731,64 @@ def revenue_by_outcome(line: DataFrame, life: DataFrame) -> DataFrame:
     )
 
 
+def order_charge_split(line: DataFrame, dims: Dimensions) -> DataFrame:
+    """What each line was charged, with the order's shipping cost split over its lines instead of repeated on each.
+
+    The cost is divided in whole cents; cents left over go one each to the lowest line ids, so the
+    shares of an order always sum to its cost. A negative cost is split like a positive one.
+    """
+    order = Window.partitionBy("order_id_bk")
+    cents = (F.col("ship_method_cost") * 100).cast("bigint")
+    place = F.row_number().over(order.orderBy("order_line_bk"))
+    rows = line.select("order_line_bk", "order_id_bk", "fk_book", "price", "qty", cents.alias("cents"), F.count(F.lit(1)).over(order).alias("n"), place.alias("place"))
+    share = F.expr("abs(cents) div n") + (F.col("place") <= F.abs("cents") % F.col("n")).cast("bigint")
+    rows = rows.withColumn("goods", F.col("price") * F.col("qty"))
+    rows = rows.withColumn("shipping_share", (F.signum("cents").cast("int") * share).cast("decimal(20,0)") / 100)
+    book = dims.book.select(F.col("book_key_pk").alias("fk_book"), F.col("book_id_bk").alias("book_id"))
+    return rows.join(book, "fk_book").select(
+        F.col("order_line_bk").alias("line_id"),
+        F.col("order_id_bk").alias("order_id"),
+        "book_id",
+        F.col("goods").cast("decimal(10,2)").alias("goods"),
+        F.col("shipping_share").cast("decimal(10,2)").alias("shipping_share"),
+        (F.col("goods") + F.col("shipping_share")).cast("decimal(10,2)").alias("charged"),
+    )
+
+
+def buyer_features_at_order(line: DataFrame, life: DataFrame, dims: Dimensions) -> DataFrame:
+    """What was known about the buyer of each order just before it was placed: earlier orders, returns and cancellations.
+
+    Orders, returns and cancellations form one sequence per buyer. Each order sees only what lies at least a second
+    before it, so rows never change when later orders or returns arrive.
+    """
+    orders = _per_order(line).select(
+        "fk_customer", "order_id_bk", keys_to_timestamp("fk_date", "fk_time").alias("at"), F.col("total_price").cast(REVENUE).alias("value"), F.lit("order").alias("kind")
+    )
+    ended = [("return", "returned"), ("cancellation", "cancelled")]
+    steps = F.array(*[F.struct(F.lit(kind).alias("kind"), keys_to_timestamp(f"fk_date_{m}", f"fk_time_{m}").alias("at")) for kind, m in ended])
+    events = life.select("fk_customer", F.inline(steps)).where("at IS NOT NULL")
+    every = orders.unionByName(events, allowMissingColumns=True)
+    every = every.withColumn("second", F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("at")))
+    earlier = Window.partitionBy("fk_customer").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind).over(earlier)
+
+    seen = every.select(
+        "*",
+        count("order").alias("earlier_orders"),
+        F.coalesce(F.sum("value").over(earlier), F.lit(0)).cast(REVENUE).alias("earlier_value"),
+        (F.col("second") - F.max(F.when(F.col("kind") == "order", F.col("second"))).over(earlier)).alias("seconds_since_previous"),
+        count("return").alias("earlier_returns"),
+        count("cancellation").alias("earlier_cancellations"),
+    )
+    buyer = dims.customer.select(F.col("customer_pk").alias("fk_customer"), F.col("customer_bk").alias("customer_id"))
+    return seen.where(F.col("kind") == "order").join(buyer, "fk_customer").select(
+        F.col("order_id_bk").alias("order_id"), "customer_id", F.col("at").alias("ordered_at"), F.col("value").alias("order_value"),
+        "earlier_orders", "earlier_value", "seconds_since_previous", "earlier_returns", "earlier_cancellations",
+    )
+
+
 def orders_without_lines(line: DataFrame, life: DataFrame) -> DataFrame:
     """Orders in only one of the two facts, with the side they are on."""
     a = line.select(F.col("order_id_bk").alias("order_id")).distinct().withColumn("__l", F.lit(True))

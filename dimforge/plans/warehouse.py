@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.keys import fixed_time
-from dimforge.operators.checks import domain_violation, null_violation
+from dimforge.operators.checks import domain_violation, null_violation, size_violation
 from dimforge.operators.scd1 import diff_by_key, scd1_upsert
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans.calendar import dim_date, dim_time
+from dimforge.plans.erasure import hide_erased
 from dimforge.plans.model import (
     BUSINESS_KEYS,
     LOAD_ORDER,
+    SIZED_NUMBERS,
     SURROGATE_KEYS,
     TEXT_LIMITS,
     WAREHOUSE_SCHEMAS,
@@ -127,13 +129,16 @@ def _sum_counts(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def split_quarantine(table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows that break a required-column or length rule go to quarantine with a reason."""
+def split_quarantine(table: str, rows: DataFrame, hide: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
+    """Rows that break a required-column or length rule, or don't fit a declared number type, go to quarantine with a reason.
+
+    ``hide`` takes the rows with their reasons and leaves out data that must not be stored.
+    """
     sk = SURROGATE_KEYS.get(table)
     req = [c for c in required_columns(table) if c != sk]
-    limits = TEXT_LIMITS.get(table, {})
-    reason = F.coalesce(null_violation(req), domain_violation(limits)) if limits else null_violation(req)
-    tagged = rows.withColumn("__reason", reason)
+    limits, sized = TEXT_LIMITS.get(table, {}), SIZED_NUMBERS.get(table, {})
+    reasons = [null_violation(req), *([domain_violation(limits)] if limits else []), *([size_violation(sized)] if sized else [])]
+    tagged = hide(rows.withColumn("__reason", F.coalesce(*reasons)))
     good = tagged.where(F.col("__reason").isNull()).drop("__reason")
     bk = BUSINESS_KEYS[table]
     bad = tagged.where(F.col("__reason").isNotNull()).select(
@@ -301,8 +306,11 @@ class WarehouseLoader:
 
     def _dimension(self, table: str, rows: DataFrame) -> DataFrame:
         quarantined = 0
-        if self.quarantine:
-            rows, bad = split_quarantine(table, rows)
+        hide = lambda df: hide_erased(self, table, df)
+        if not self.quarantine:
+            rows = hide(rows)
+        else:
+            rows, bad = split_quarantine(table, rows, hide)
             self.store.publish(f"quarantine_{table}", bad)
             quarantined = self.store.read(f"quarantine_{table}").count()
         merged = scd1_upsert(self._stored_or_none(table), rows, BUSINESS_KEYS[table], SURROGATE_KEYS[table])

@@ -195,15 +195,16 @@ class TableStore:
             self.commit(table, self.stage(table, rows, partition_by=[slice_by], **kwargs), replace=crowded, note=self.note(table))
         return len(crowded)
 
-    def remove_unused(self, table: str) -> int:
-        """Delete folders that neither the current version nor the one before it uses; returns how many.
+    def remove_unused(self, table: str, keep: int = 2) -> int:
+        """Delete folders that none of the newest ``keep`` versions uses; returns how many.
 
-        Only versions that this object wrote are touched. Whoever still reads the version before can finish.
+        Only versions that this object wrote are touched. By default the version before the current one stays,
+        so whoever still reads it can finish.
         """
         complete = [n for n, done in self.versions(table) if done]
-        used = {f for n in complete[-2:] for f in self.parts(table, n)}
+        used = {f for n in complete[-keep:] for f in self.parts(table, n)}
         removed = 0
-        for n in complete[:-2]:
+        for n in complete[:-keep]:
             if (table, n) in self._made:
                 own = self._own_parts(table, n)
                 fs, marker = self._fs(f"{self._version_path(table, n)}/{_MARKER}")
@@ -214,6 +215,12 @@ class TableStore:
                         removed += 1
         return removed
 
+    def older_folders(self, table: str) -> list[str]:
+        """Paths of folders with rows that the current version doesn't use, those of unfinished versions included."""
+        current = self.current_version(table)
+        used = set() if current is None else set(self.parts(table, current))
+        return [f"{self.table_path(table)}/{f}" for n, _ in self.versions(table) for f in self._own_parts(table, n) if f not in used]
+
     def publish(self, table: str, df: DataFrame, **kwargs) -> int:
         """Stage and commit in one step."""
         version = self.stage(table, df, **kwargs)

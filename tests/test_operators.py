@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from dimforge.functions.keys import date_key, fixed_time, keys_to_timestamp, seconds_between, time_key
 from dimforge.functions.text import isbn13_status
 from dimforge.operators.bridge import weight_for_count
+from dimforge.operators.checks import rule_violations
 from dimforge.operators.ordering import assign_surrogate_keys, ordered_running_sum
 from dimforge.operators.scd1 import diff_by_key, scd1_upsert
 from dimforge.operators.stats import exact_median, exact_quantile, min_rank
+from dimforge.plans.warehouse import split_quarantine
 
 
 def test_surrogate_keys_equal_global_rank_across_ranges(spark):
@@ -143,3 +145,18 @@ def test_fixed_time_is_the_same_in_every_session_time_zone(spark):
 def test_thirteen_digits_and_a_line_break_are_no_isbn(spark):
     rows = spark.createDataFrame([("9780306406157",), ("9780306406157\n",)], "isbn string")
     assert [r[0] for r in rows.select(isbn13_status(F.col("isbn"))[0]).collect()] == ["valid", "malformed"]
+
+
+def test_rules_are_counted_before_conversion(spark):
+    rows = [(1, "abc", 40_000), (2, None, 5), (3, "abcdef", None), (None, "abcdef", -40_000)]
+    df = spark.createDataFrame(rows, "id bigint, name string, pages bigint")
+    count = lambda df: {(r.column_name, r.rule): (r.rows_checked, r.violations) for r in rule_violations(df, ["id", "name"], {"name": 5}, {"pages": "smallint"}).collect()}
+    assert count(df) == {("id", "not_null"): (4, 1), ("name", "not_null"): (4, 1), ("name", "length"): (4, 2), ("pages", "size"): (4, 2)}
+    assert set(count(df.limit(0)).values()) == {(0, 0)}
+
+
+def test_values_too_large_for_their_column_are_quarantined(spark):
+    rows = spark.createDataFrame([(1, "Post", Decimal("4.50")), (2, "Ship", Decimal("123456789.00")), (3, None, None)], "method_id_bk bigint, method_name string, cost decimal(20,2)")
+    good, bad = split_quarantine("dim_ship_method", rows)
+    assert [r.method_id_bk for r in good.collect()] == [1]
+    assert {r.business_key: r.reason for r in bad.collect()} == {"2": "too_large cost", "3": "null method_name"}
