@@ -1,7 +1,7 @@
 """Finds licence notices in documents and names their licence family.
 
-Lines are paragraphs. A sparse logistic regression on their words and word pairs, learned from
-the notices below and from ordinary lines, gives each paragraph a family or ``unknown``. The
+Lines are paragraphs, and a line that was wrapped continues in the next. A sparse logistic regression on their words and word pairs, learned from
+the notices below and from ordinary paragraphs, gives every paragraph a family or ``unknown``. The
 least confidence is set from notices kept apart. A prediction is confirmed if the paragraph
 shares enough words with a notice of its family.
 
@@ -22,13 +22,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.plans.runtime import materialize
+
 UNKNOWN = "unknown"
 SLOTS = 1 << 12
-# Ordinary lines that the model learns to leave alone.
-MOST_ORDINARY = 500
-
-# A paragraph without any of these can't be a notice of a family below.
-CUES = ["licen", "copyright", "copyleft", "public domain", "creative commons", "cc by", "cc-by", "cc0", "permission is hereby", "redistribut", "warrant"]
+# Texts of which one ordinary paragraph each teaches the model what to leave alone.
+MOST_ORDINARY = 1000
+# A line break ends a paragraph unless this many characters before it lie within one sentence.
+WRAPPED = 40
 
 # Usual notices of each family.
 NOTICES = {
@@ -51,6 +52,7 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Licensed under the GPL version 2 or later.",
+        "Distributed under GPLv3 or later.",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
@@ -78,6 +80,7 @@ NOTICES = {
     ],
     "proprietary": [
         "Copyright the authors. All rights reserved.",
+        "All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the copyright holder. All rights reserved.",
     ],
     UNKNOWN: [
@@ -94,6 +97,15 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
+def paragraphs(text: Column) -> Column:
+    return F.split(text, f"\\n(?<![^\\n.!?:]{{{WRAPPED}}}\\n)")
+
+
+def agreement(found: Column, known: Column) -> Column:
+    """The largest share of the words of a known notice that a paragraph holds."""
+    return F.array_max(F.transform(known, lambda k: F.size(F.array_intersect(found, k)) / F.size(F.array_distinct(k))))
+
+
 @dataclass
 class LicenceModel:
     pipeline: PipelineModel
@@ -117,13 +129,21 @@ def _notices(spark: SparkSession) -> DataFrame:
     return whole.select("label", "family", F.posexplode(forms).alias("form", "words"))
 
 
+def _ordinary(docs: DataFrame) -> DataFrame:
+    """One paragraph each of a bounded number of texts, the same on every run; notices among them are left out."""
+    known = F.lit([r.words for r in _notices(docs.sparkSession).where("form = 0").where(F.col("family") != UNKNOWN).collect()])
+    order = F.xxhash64("doc_id")
+    chosen = docs.where("length(text) > 0").select("doc_id").orderBy(order, "doc_id").limit(MOST_ORDINARY)
+    split = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(order.alias("order"), paragraphs(F.col("text")).alias("all"))
+    one = materialize(split.select(words(F.get("all", F.pmod("order", F.size("all")).cast("int"))).alias("words")))
+    return one.where((F.size("words") > 0) & (agreement(F.col("words"), known) < 0.7))
+
+
 def learn_licences(docs: DataFrame) -> LicenceModel:
-    """Learn the families from their notices, and what is none from a bounded number of lines of ``docs``."""
+    """Learn the families from their notices, and what is none from ordinary paragraphs of ``docs``."""
     families = list(NOTICES)
     notices = _notices(docs.sparkSession)
-    ordinary = docs.where("length(text) > 0").limit(MOST_ORDINARY).select(
-        F.lit(float(families.index(UNKNOWN))).alias("label"), F.lit(UNKNOWN).alias("family"), F.lit(0).alias("form"), F.slice(words(F.substring_index("text", "\n", 1)), 1, 40).alias("words")
-    )
+    ordinary = _ordinary(docs).select(F.lit(float(families.index(UNKNOWN))).alias("label"), F.lit(UNKNOWN).alias("family"), F.lit(0).alias("form"), "words")
     # Notices with words after them are kept apart to set the least confidence.
     learned, apart = notices.where("form < 4").union(ordinary), notices.where("form = 4").where(F.col("family") != UNKNOWN)
     stages = [
@@ -138,24 +158,20 @@ def learn_licences(docs: DataFrame) -> LicenceModel:
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """``(doc_id, line, licence, confidence, agreement, confirmed, notice)`` for every paragraph with a notice.
+    """``(doc_id, line, licence, confidence, agreement, confirmed, notice)`` for every paragraph that is likelier of some family than none.
 
-    ``agreement`` is the largest share of the words of a known notice that the paragraph holds.
+    ``line`` counts paragraphs from 0. The licence is ``unknown`` if no family is likely enough. ``agreement`` is the largest
+    share of the words of a known notice that the paragraph holds.
     """
-    def has_cue(text: Column) -> Column:
-        found = F.lit(False)
-        for cue in CUES:
-            found = found | F.contains(text, F.lit(cue))
-        return found
-
-    lines = docs.where(has_cue(F.lower("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice")).where(has_cue(F.lower("notice")))
-    scored = model.pipeline.transform(lines.withColumn("words", words(F.col("notice"))))
+    # Words are found before the rows are made, so that no later step finds them again.
+    found = F.transform(paragraphs(F.col("text")), lambda p: F.struct(p.alias("notice"), words(p).alias("words")))
+    lines = docs.select("doc_id", F.posexplode(found).alias("line", "p")).select("doc_id", "line", "p.notice", "p.words").where(F.size("words") > 0)
+    scored = model.pipeline.transform(lines).where(F.col("prediction") != model.families.index(UNKNOWN))
     names = F.array(*[F.lit(f) for f in model.families])
     scored = scored.select("doc_id", "line", "notice", "words", F.get(names, F.col("prediction").cast("int")).alias("licence"), F.array_max(vector_to_array("probability")).alias("confidence"))
     known = _notices(docs.sparkSession).where("form = 0").groupBy(F.col("family").alias("licence")).agg(F.collect_list("words").alias("known"))
-    share = F.array_max(F.transform("known", lambda k: F.size(F.array_intersect("words", k)) / F.size(F.array_distinct(k))))
-    named = scored.join(F.broadcast(known), "licence").withColumn("agreement", share)  # one row per family
-    sure = (F.col("licence") != UNKNOWN) & (F.col("confidence") >= model.least)
+    named = scored.join(F.broadcast(known), "licence").withColumn("agreement", agreement(F.col("words"), F.col("known")))  # one row per family
+    sure = F.col("confidence") >= model.least
     return named.select(
         "doc_id", "line", F.when(sure, F.col("licence")).otherwise(UNKNOWN).alias("licence"), "confidence", "agreement", (sure & (F.col("agreement") >= 0.7)).alias("confirmed"), "notice"
     )
