@@ -94,7 +94,8 @@ NOTICES = {
 
 
 def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+    """Runs of ASCII letters and digits: the notices are English, so other letters only separate words."""
+    return F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
 
 
 def paragraphs(text: Column) -> Column:
