@@ -13,12 +13,14 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dimforge.functions.keys import CALENDAR_END, CALENDAR_START, hour_start, in_calendar
+from dimforge.operators.snapshot import milestone_keys
+from dimforge.plans.runtime import materialize
 from dimforge.sources.schemas import MILESTONE_STATUS, SOURCE_SCHEMAS
 
 # The state functions below run in Python workers; ship them by value so the
@@ -51,10 +53,12 @@ def _write_batch(folder: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The last emitted row per key across all batch folders written by ``_write_batch``."""
+def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: StructType, before: int | None = None) -> DataFrame:
+    """The last emitted row per key across all batch folders written by ``_write_batch``, or those of batches before ``before``."""
     cols = [f.name for f in schema.fields]
-    rows = spark.read.parquet(folder)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch_id", LongType())])).parquet(folder)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
     value = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch_id"))
     latest = rows.groupBy(*keys).agg(value.alias("__v"))
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in cols if c not in keys]).select(*cols)
@@ -192,61 +196,42 @@ def sales_stream_hourly(
 # --- lifecycle snapshot ---------------------------------------------------------------------------
 
 _MILESTONES = list(MILESTONE_STATUS)
-_LATER = _MILESTONES[1:]
-_SNAPSHOT_OUT = "order_bk bigint, fk_customer bigint, fk_shipping_method bigint, " + ", ".join(
-    f"fk_date_{m} int, fk_time_{m} int" for m in _MILESTONES
-)
-# State per order: opened flag, then the micros of each milestone (or of the earliest
-# pre-opening event of that status); -1 stands for "none yet".
-_STATE_DDL = "opened boolean, " + ", ".join(f"t_{m} bigint" for m in _MILESTONES)
-
-
-def _keys_of_micros(micros: int) -> tuple[int | None, int | None]:
-    """Date key and time key of a naive timestamp given in microseconds since 1970-01-01."""
-    if micros < 0:
-        return None, None
-    ts = pd.Timestamp(micros, unit="us")
-    day_micros = micros - pd.Timestamp(ts.date()).value // 1000
-    return ts.year * 10000 + ts.month * 100 + ts.day, int(min((day_micros + 500_000) // 1_000_000, 86_399))
-
-
-def _advance_snapshot(key, chunks, state):
-    """Apply one batch of an order's qualifying events, arrival by arrival (equal ``recorded_at``)."""
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if state.exists:
-        opened, *times = state.get
-        t = dict(zip(_MILESTONES, times))
-    else:
-        opened, t = False, {m: -1 for m in _MILESTONES}
-    before = (opened, dict(t))
-    pdf["micros"] = pdf["status_date"].astype("datetime64[us]").astype("int64")
-    for _, arrival in pdf.sort_values("recorded_at").groupby("recorded_at", sort=True):
-        first = arrival.groupby("status_id")["micros"].min().to_dict()
-        received_now = first.get(MILESTONE_STATUS["ordered_received"])
-        if not opened:
-            # Until the order opens, remember the earliest event of each later status.
-            for m in _LATER:
-                v = first.get(MILESTONE_STATUS[m])
-                if v is not None and (t[m] < 0 or v < t[m]):
-                    t[m] = int(v)
-            if received_now is not None:
-                opened = True
-                t["ordered_received"] = int(received_now)
-        else:
-            for m in _LATER:
-                v = first.get(MILESTONE_STATUS[m])
-                if t[m] < 0 and v is not None:
-                    t[m] = int(v)
-    state.update((opened, *[t[m] for m in _MILESTONES]))
-    if opened and (opened, t) != before:
-        row = {"order_bk": key[0], "fk_customer": int(pdf["fk_customer"].iloc[0]), "fk_shipping_method": int(pdf["fk_shipping_method"].iloc[0])}
-        for m in _MILESTONES:
-            d, s = _keys_of_micros(t[m])
-            row[f"fk_date_{m}"], row[f"fk_time_{m}"] = d, s
-        out = pd.DataFrame([row])
-        for c in out.columns[3:]:
-            out[c] = out[c].astype("Int32")
-        yield out
+_RECEIVED, *_LATER = _MILESTONES
+_TIMES = [f"{m}_ts" for m in _MILESTONES]
+# What is stored per order: the time of each milestone or, before a received event has opened the
+# order, of the earliest event of that status.
+_SNAPSHOT_STATE = "order_bk bigint, fk_customer bigint, fk_shipping_method bigint, " + ", ".join(f"{t} timestamp_ntz" for t in _TIMES)
+
+
+def _arrived_milestones(events: DataFrame) -> DataFrame:
+    """One row per order of a batch, with what its events can set, arrival by arrival (equal ``recorded_at``).
+
+    ``early_<m>`` is the earliest event of a status up to the arrival that opens the order, ``late_<m>`` that of
+    the first later arrival with one, and ``next_<m>`` that of the first arrival of all, for orders already open.
+    """
+    received = F.col("status_id") == MILESTONE_STATUS[_RECEIVED]
+    opening = F.min(F.when(received, F.col("recorded_at"))).over(Window.partitionBy("order_id"))
+    first = lambda test: F.min(F.when(test, F.struct("recorded_at", "status_date")))["status_date"]
+    before = F.col("opening").isNull() | (F.col("recorded_at") <= F.col("opening"))
+    aggs = [first(received).alias(f"next_{_RECEIVED}")]
+    for m in _LATER:
+        own = F.col("status_id") == MILESTONE_STATUS[m]
+        aggs += [
+            F.min(F.when(own & before, F.col("status_date"))).alias(f"early_{m}"),
+            first(own & ~before).alias(f"late_{m}"),
+            first(own).alias(f"next_{m}"),
+        ]
+    return events.withColumn("opening", opening).groupBy(F.col("order_id").alias("order_bk")).agg(*aggs)
+
+
+def _advance_snapshot(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the orders in ``arrived`` after these events; filled milestones of open orders stay."""
+    is_open = F.col(f"{_RECEIVED}_ts").isNotNull()
+    times = [F.coalesce(f"{_RECEIVED}_ts", f"next_{_RECEIVED}").alias(f"{_RECEIVED}_ts")]
+    for m in _LATER:
+        opened_now = F.coalesce(F.least(f"{m}_ts", f"early_{m}"), F.col(f"late_{m}"))
+        times.append(F.when(is_open, F.coalesce(f"{m}_ts", f"next_{m}")).otherwise(opened_now).alias(f"{m}_ts"))
+    return arrived.join(stored.select("order_bk", *_TIMES), "order_bk", "left").select("order_bk", "fk_customer", "fk_shipping_method", *times)
 
 
 def lifecycle_stream(
@@ -259,25 +244,27 @@ def lifecycle_stream(
     """Keep the lifecycle snapshot up to date from the event stream; stored milestones never change.
 
     ``eligible_orders`` (order_id, fk_customer, fk_shipping_method) is static:
-    orders whose customer and ship method are in their dimensions. Each
-    order's state holds its milestones (or, before it opens, the earliest
-    event of each status), so a restart resumes from the checkpoint.
+    orders whose customer and ship method are in their dimensions. Each batch
+    stores new rows of the orders it has events of, made from their rows in earlier
+    batches, so a restart resumes from the checkpoint and the stored snapshot.
     """
+    schema = StructType.fromDDL(_SNAPSHOT_STATE)
+    orders = materialize(eligible_orders.withColumnRenamed("order_id", "order_bk").dropDuplicates(["order_bk"]))
+    write_rows = _write_batch(out_folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        stored = session.createDataFrame([], schema)
+        if batch_id:
+            stored = latest_per_key(session, out_folder, ["order_bk"], schema, before=batch_id)
+        write_rows(_advance_snapshot(_arrived_milestones(batch).join(orders, "order_bk"), stored), batch_id)
+
     events = read_stream(spark, source_folder, "order_history")
     qualifying = events.where(
         F.col("status_id").isin(*MILESTONE_STATUS.values())
         & F.col("status_date").isNotNull()
         & in_calendar("status_date", CALENDAR_START, CALENDAR_END)
-    ).join(eligible_orders, "order_id")
-    query = (
-        qualifying.select("order_id", "status_id", "status_date", "recorded_at", "fk_customer", "fk_shipping_method")
-        .groupBy("order_id")
-        .applyInPandasWithState(_advance_snapshot, _SNAPSHOT_OUT, _STATE_DDL, "update", GroupStateTimeout.NoTimeout)
-        .writeStream.foreachBatch(_write_batch(out_folder))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .start()
     )
-    _run(query)
-    schema = spark.createDataFrame([], _SNAPSHOT_OUT).schema
-    return latest_per_key(spark, out_folder, ["order_bk"], schema)
+    _run(qualifying.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    snapshot = latest_per_key(spark, out_folder, ["order_bk"], schema).where(F.col(f"{_RECEIVED}_ts").isNotNull())
+    return milestone_keys(snapshot, _MILESTONES)

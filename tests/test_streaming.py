@@ -75,3 +75,21 @@ def test_events_that_arrive_days_late_are_kept_once(spark, tmp_path):
         spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
         table = S.history_stream_dedup(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert sorted(r.history_id for r in table.collect()) == [1, 2]
+
+
+def test_lifecycle_stream_takes_arrivals_in_turn_and_keeps_no_state_in_memory(spark, tmp_path):
+    # Made-up events of one order: what arrives up to the received event counts by its earliest time, later events by arrival.
+    when = lambda day, hour=12: dt.datetime(2024, 3, day, hour)
+    eligible = spark.createDataFrame([(1, 7, 8), (2, 7, 8)], "order_id bigint, fk_customer bigint, fk_shipping_method bigint")
+    arrivals = [
+        [(1, 1, 2, when(5), when(5)), (2, 2, 4, when(9), when(5))],
+        [(3, 1, 2, when(4), when(6)), (4, 1, 1, when(3), when(7)), (5, 1, 2, when(1), when(8)), (6, 1, 4, when(8), when(8)), (7, 1, 4, when(2), when(9))],
+        [(8, 1, 4, when(1), when(10)), (9, 1, 6, when(12), when(12)), (10, 1, 6, when(11), when(13))],
+    ]
+    for rows in arrivals:
+        _arrive(spark, str(tmp_path / "in"), rows)
+        snapshot = S.lifecycle_stream(spark, str(tmp_path / "in"), eligible, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    (row,) = snapshot.collect()
+    assert (row.order_bk, row.fk_customer, row.fk_shipping_method) == (1, 7, 8)
+    assert (row.fk_date_ordered_received, row.fk_date_pending, row.fk_date_delivered, row.fk_date_returned) == (20240303, 20240304, 20240308, 20240312)
+    assert not (tmp_path / "checkpoint" / "state").exists()
