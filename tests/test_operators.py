@@ -36,6 +36,12 @@ def test_running_sum_with_weights(spark):
         assert out[k] == running
 
 
+def test_numbering_holds_no_whole_range_in_memory(spark):
+    df = spark.range(10).selectExpr("id AS bk", "id % 3 AS v")
+    plan = assign_surrogate_keys(df, ["bk"], "sk")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "unboundedfollowing" not in plan
+
+
 def test_time_key_rounding_and_cap(spark):
     cases = [
         ("2024-02-29 10:00:00.499", 20240229, 36000),
