@@ -25,15 +25,15 @@ PERIODS = ["day", "month", "quarter", "year"]
 def daily_sales(lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Totals of every member of the six dimensions and day.
 
-    Lines are dealt out by order once; what an order bought from each member is added up there, which
-    makes counting orders a count of rows and keeps bestsellers from gathering in one task.
+    Lines are dealt out by date once, before they are repeated for each member. As an order has one date, both what
+    it bought from each member and the totals of the day are added up there, and bestsellers don't gather in one task.
     """
     money = "decimal(20,2)"
     lines = lines.select("order_id_bk", "fk_date", "fk_book", "fk_address", "qty", F.col("total_price").cast(money).alias("revenue"))
     authors = dims.book_author.groupBy(F.col("book_key_fk").alias("fk_book")).agg(F.collect_list(F.struct("author_bk", "weighting_factor")).alias("authors"))
     books = dims.book.select(F.col("book_key_pk").alias("fk_book"), "book_id_bk", "language_id", "publisher_id").join(authors, "fk_book", "left")
     places = dims.address.select(F.col("address_pk").alias("fk_address"), "country_id", "city")
-    rows = lines.join(books, "fk_book").join(places, "fk_address").repartition("order_id_bk")
+    rows = lines.join(books, "fk_book").join(places, "fk_address").repartition("fk_date")
 
     def member(name: str, key: Column, city: Column | None = None, weight: Column | None = None) -> Column:
         return F.struct(
@@ -55,12 +55,13 @@ def daily_sales(lines: DataFrame, dims: Dimensions) -> DataFrame:
     by_order = each.groupBy("order_id_bk", "fk_date", "dimension", "member_id", "city").agg(
         F.sum("qty").alias("units"), F.sum("revenue").alias("revenue"), F.sum(F.col("revenue") * F.col("weight")).alias("weighted")
     )
-    return by_order.groupBy("dimension", "member_id", "city", key_to_date("fk_date").alias("day")).agg(
+    totals = by_order.groupBy("dimension", "member_id", "city", "fk_date").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("orders"),
         F.sum("revenue").cast(money).alias("revenue"),
         F.sum("weighted").cast("decimal(24,4)").alias("weighted_revenue"),
     )
+    return totals.select("dimension", "member_id", "city", key_to_date("fk_date").alias("day"), "units", "orders", "revenue", "weighted_revenue")
 
 
 def refresh_sales(loader: WarehouseLoader) -> list[str]:
@@ -78,8 +79,11 @@ def refresh_sales(loader: WarehouseLoader) -> list[str]:
 
 
 def sales_mart(loader: WarehouseLoader) -> DataFrame:
-    """The stored totals by day, month, quarter and year."""
-    days = loader.store.read(DAILY, StructType.fromDDL(SCHEMA))
+    """The stored totals by day, month, quarter and year.
+
+    The days of a member are brought together before they are repeated for each period, so they travel once.
+    """
+    days = loader.store.read(DAILY, StructType.fromDDL(SCHEMA)).repartition("dimension", "member_id", "city")
     starts = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("start") if p != "day" else F.col("day").alias("start")) for p in PERIODS])
     return (
         days.withColumn("p", F.explode(starts))

@@ -136,6 +136,14 @@ def test_mart_counts_only_changed_months_again(loader, src):
     assert {tuple(r) for r in total.collect()} == years
 
 
+def test_sales_travel_before_they_are_repeated_for_members_and_periods(loader, src):
+    loader.load_lines(src)
+    mart.refresh_sales(loader)
+    for totals in (mart.daily_sales(loader.current("fact_order_line"), loader.published_dimensions()), mart.sales_mart(loader)):
+        after, before = totals._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
+        assert "Exchange" not in after and "Exchange" in before
+
+
 def test_compaction_keeps_rows_and_readers(loader, src):
     for k in range(3):
         loader.load_lines(src.replace(order_line=src["order_line"].where(F.col("order_id") % 3 == k)))
