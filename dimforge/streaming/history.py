@@ -28,13 +28,13 @@ from dimforge.sources.schemas import MILESTONE_STATUS, SOURCE_SCHEMAS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the Parquet files in ``folder``, with the source table's declared schema."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stream of the Parquet files in ``folder``, with the source table's declared schema.
+
+    A batch takes all files that have arrived. Files written together have no order among them, so taking them one by
+    one would let a watermark pass events that wait in the next file, and leave all but one task idle.
+    """
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).parquet(folder)
 
 
 def _run(query) -> None:

@@ -67,6 +67,15 @@ def test_hourly_counts_drop_late_events(spark):
     assert got == {(t("2024-01-01 10:00:00"), 1): 2, (t("2024-01-01 10:00:00"), 2): 1}
 
 
+def test_files_written_together_are_one_batch(spark, tmp_path):
+    # Made-up events: two files arrive at once, and the first holds the later event.
+    when = lambda day: dt.datetime(2024, 3, day, 12)
+    for row in [(1, 1, 1, when(9), when(9)), (2, 1, 2, when(3), when(3)), (3, 1, 2, when(3), when(3))]:
+        _arrive(spark, str(tmp_path / "in"), [row])
+    counts = S.status_event_hourly_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.window_start, r.events) for r in counts.collect()) == [(when(3), 2), (when(9), 1)]
+
+
 def test_events_that_arrive_days_late_are_kept_once(spark, tmp_path):
     # Made-up events: the second file holds a copy of the first event and one recorded six days earlier.
     when = lambda day: dt.datetime(2024, 3, day, 12)
