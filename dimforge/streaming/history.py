@@ -9,24 +9,17 @@ adding to it. Results are read back with ordinary batch reads.
 
 from __future__ import annotations
 
-import sys
+import datetime as _dt
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dimforge.functions.keys import CALENDAR_END, CALENDAR_START, hour_start, in_calendar
+from dimforge.functions.keys import CALENDAR_END, CALENDAR_START, fixed_time, hour_start, in_calendar
 from dimforge.operators.snapshot import milestone_keys
 from dimforge.plans.runtime import materialize
 from dimforge.sources.schemas import MILESTONE_STATUS, SOURCE_SCHEMAS
 
-# The state functions below run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def read_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stream of the Parquet files in ``folder``, with the source table's declared schema.
@@ -67,17 +60,6 @@ def latest_per_key(spark: SparkSession, folder: str, keys: list[str], schema: St
 # --- deduplication ------------------------------------------------------------------------
 
 
-def dedup_events(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Keep each ``history_id`` once.
-
-    Copies are exact (same ``recorded_at``), so they arrive together; the
-    watermark on ``recorded_at`` lets Spark drop the remembered ids once no
-    copy can follow, which keeps the state bounded.
-    """
-    arrival = stream.withColumn("__arrival", F.col("recorded_at").cast("timestamp"))
-    return arrival.withWatermark("__arrival", delay).dropDuplicatesWithinWatermark(["history_id"])
-
-
 def history_stream_dedup(spark: SparkSession, source_folder: str, out_folder: str, checkpoint: str) -> DataFrame:
     """Write each ``history_id`` of the event stream once; returns the table after the stream has been consumed.
 
@@ -104,22 +86,7 @@ def history_stream_dedup(spark: SparkSession, source_folder: str, out_folder: st
 # --- hourly status counts --------------------------------------------------------------------
 
 _HOURLY_OUT = "window_start timestamp_ntz, status_id bigint, events bigint"
-_HOURLY_STATE = "events bigint"
-
-
-def _count_until_closed(key, chunks, state):
-    """Per (hour, status): add the batch's events; emit the running count; forget the key once closed."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n = state.get[0] if state.exists else 0
-    deadline = None
-    for pdf in chunks:
-        n += len(pdf)
-        deadline = pdf["deadline_ms"].iloc[0]
-    state.update((int(n),))
-    state.setTimeoutTimestamp(int(deadline))
-    yield pd.DataFrame({"window_start": [key[0]], "status_id": [key[1]], "events": [n]})
+_RECENT = "history_id bigint, recorded_at timestamp_ntz"
 
 
 def status_event_hourly_stream(
@@ -127,33 +94,38 @@ def status_event_hourly_stream(
 ) -> DataFrame:
     """Hourly event counts per status; events recorded more than ``late_hours`` after their hour ends are dropped.
 
-    A (hour, status) state is removed once the watermark on ``recorded_at``
-    passes the hour's end plus ``late_hours``: no later event can count for it.
+    Files may arrive out of order by up to an hour of ``recorded_at``; what is older still is dropped.
+    So each batch needs little from the one before, and stores as little for the next: the ids of the
+    last hour, as copies of these may follow, and the counts of hours that can still receive events.
     """
-    events = dedup_events(read_stream(spark, source_folder, "order_history")).where(F.col("status_date").isNotNull())
-    start = hour_start("status_date")
-    deadline = start + F.expr(f"INTERVAL {late_hours + 1} HOURS")
-    counted = (
-        events.withColumn("window_start", start)
-        .withColumn("__deadline", deadline)
-        .where(F.col("recorded_at") <= F.col("__deadline"))
-        # The watermark runs on the zoned arrival time; two hours of margin cover a daylight-saving shift.
-        .withColumn("deadline_ms", (F.unix_millis(F.col("__deadline").cast("timestamp")) + 7_200_000).cast("bigint"))
-        .select("window_start", "status_id", "deadline_ms", "__arrival")
-    )
-    query = (
-        counted.groupBy("window_start", "status_id")
-        .applyInPandasWithState(
-            _count_until_closed, _HOURLY_OUT, _HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-        .writeStream.foreachBatch(_write_batch(out_folder))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .start()
-    )
-    _run(query)
-    schema = spark.createDataFrame([], _HOURLY_OUT).schema
-    return latest_per_key(spark, out_folder, ["window_start", "status_id"], schema)
+    counts_schema, recent_schema = StructType.fromDDL(_HOURLY_OUT), StructType.fromDDL(_RECENT)
+    deadline = F.col("window_start") + F.expr(f"INTERVAL {late_hours + 1} HOURS")
+    recent_folder = f"{checkpoint}/recent_events"
+    write_counts, write_recent = _write_batch(out_folder), _write_batch(recent_folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        recent, running = session.createDataFrame([], recent_schema), session.createDataFrame([], counts_schema)
+        if batch_id:
+            recent = session.read.schema(recent_schema).parquet(f"{recent_folder}/batch_id={batch_id - 1}")
+            running = session.read.schema(counts_schema).parquet(f"{out_folder}/batch_id={batch_id - 1}")
+        before = recent.agg(F.max("recorded_at")).first()[0]
+        if before is not None:
+            oldest = fixed_time(before - _dt.timedelta(hours=1))
+            batch, running = batch.where(F.col("recorded_at") > oldest), running.where(deadline > oldest)
+        on_time = batch.withColumn("window_start", hour_start("status_date")).where(F.col("recorded_at") <= deadline)
+        new = on_time.select("history_id", "window_start", "status_id").dropDuplicates(["history_id"]).join(recent, "history_id", "left_anti")
+        counted = new.groupBy("window_start", "status_id").agg(F.count(F.lit(1)).alias("events"))
+        write_counts(counted.unionByName(running).groupBy("window_start", "status_id").agg(F.sum("events").alias("events")), batch_id)
+
+        newest = max((t for t in (before, batch.agg(F.max("recorded_at")).first()[0]) if t is not None), default=None)
+        if newest is not None:
+            arrived = batch.select("history_id", "recorded_at").unionByName(recent)
+            recent = arrived.where(F.col("recorded_at") > fixed_time(newest - _dt.timedelta(hours=1))).distinct()
+        write_recent(recent, batch_id)
+
+    _run(read_stream(spark, source_folder, "order_history").writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start())
+    return latest_per_key(spark, out_folder, ["window_start", "status_id"], counts_schema)
 
 
 # --- hourly sales --------------------------------------------------------------------------------

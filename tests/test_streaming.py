@@ -102,3 +102,22 @@ def test_lifecycle_stream_takes_arrivals_in_turn_and_keeps_no_state_in_memory(sp
     assert (row.order_bk, row.fk_customer, row.fk_shipping_method) == (1, 7, 8)
     assert (row.fk_date_ordered_received, row.fk_date_pending, row.fk_date_delivered, row.fk_date_returned) == (20240303, 20240304, 20240308, 20240312)
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_hourly_counts_keep_only_the_last_hour_of_ids_and_open_hours(spark, tmp_path):
+    # Made-up events: a copy of event 2 follows in the next file, and then come events weeks later.
+    when = lambda day, minute=0: dt.datetime(2024, 3, day, 12, minute)
+    arrivals = [
+        [(1, 1, 1, when(1), when(1)), (2, 1, 2, when(1, 50), when(1, 50))],
+        [(2, 1, 2, when(1, 50), when(1, 50)), (3, 2, 2, when(1, 55), when(1, 55))],
+        [(4, 3, 1, when(20), when(20))],
+        [(5, 4, 1, when(20, 1), when(20, 1)), (6, 4, 1, when(1), when(1, 59))],
+    ]
+    for rows in arrivals:
+        _arrive(spark, str(tmp_path / "in"), rows)
+        counts = S.status_event_hourly_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert sorted((r.window_start, r.status_id, r.events) for r in counts.collect()) == [(when(1), 1, 1), (when(1), 2, 2), (when(20), 1, 2)]
+    kept = lambda folder: spark.read.parquet(str(tmp_path / folder / "batch_id=3"))
+    assert sorted(r.history_id for r in kept("checkpoint/recent_events").collect()) == [4, 5]
+    assert [r.window_start for r in kept("out").collect()] == [when(20)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
