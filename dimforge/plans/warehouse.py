@@ -70,6 +70,9 @@ _ROLE_KEYS = {
     ]
 }
 
+# Parents of the same size however large the warehouse is.
+FIXED_SIZE = {"dim_date", "dim_time", "dim_ship_method"}
+
 # Tables stored in slices, and the column made for it.
 SLICES = {"fact_order_line": "month"}
 # Tables whose appended rows replace earlier ones, by key. After so many appends they are stored whole again.
@@ -96,8 +99,11 @@ def table_violations(table: str, df: DataFrame, parents: dict[str, DataFrame]) -
     fk_parts = []
     for child, col, parent, pcol in WAREHOUSE_REFERENCES:
         if child == table and parent in parents:
-            vals = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__k"))
-            fk_parts.append(vals.join(parents[parent].select(F.col(pcol).alias("__k")), "__k", "left_anti"))
+            vals, known = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__k")), parents[parent].select(F.col(pcol).alias("__k"))
+            if parent not in FIXED_SIZE:
+                # Each key is looked up once, in a join that sends no growing dimension through the Spark driver.
+                vals, known = vals.groupBy("__k").agg(F.count(F.lit(1)).alias("__n")), known.hint("merge")
+            fk_parts.append(vals.join(known, "__k", "left_anti"))
     if table in _ROLE_KEYS and "dim_date" in parents and "dim_time" in parents:
         dates = df.select(F.explode(F.array(*[F.col(d) for d, _ in _ROLE_KEYS[table]])).alias("__k"))
         times = df.select(F.explode(F.array(*[F.col(t) for _, t in _ROLE_KEYS[table]])).alias("__k"))
@@ -105,7 +111,8 @@ def table_violations(table: str, df: DataFrame, parents: dict[str, DataFrame]) -
         fk_parts.append(times.where("__k IS NOT NULL").join(parents["dim_time"].select(F.col("time_sk").alias("__k")), "__k", "left_anti"))
     spark = df.sparkSession
     unique = _sum_counts(spark, [p.select(F.col("v").cast("bigint").alias("v")) for p in unique_parts])
-    fk = _sum_counts(spark, [p.agg(F.count(F.lit(1)).cast("bigint").alias("v")) for p in fk_parts])
+    rows_of = lambda p: F.coalesce(F.sum("__n"), F.lit(0)) if "__n" in p.columns else F.count(F.lit(1))
+    fk = _sum_counts(spark, [p.agg(rows_of(p).cast("bigint").alias("v")) for p in fk_parts])
     u = unique.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("unique"))
     f = fk.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("foreign_key"))
     parts = [

@@ -154,3 +154,11 @@ def test_compaction_keeps_rows_and_readers(loader, src):
     assert rows(after) == expected and len(after.inputFiles()) < folders / 2
     assert rows(before) == expected  # a reader of the version before finishes
     assert loader.compact_lines() == 0
+
+
+def test_foreign_keys_are_checked_without_collecting_a_growing_dimension(spark):
+    lines = spark.createDataFrame([(1, 1, 5), (2, 2, 6), (3, 3, 6), (4, 4, None)], "sales_order_pk bigint, order_line_bk bigint, fk_book bigint")
+    every = lines.select("*", *[F.lit(1).alias(c) for c in W.required_columns("fact_order_line") if c not in lines.columns])
+    found = W.table_violations("fact_order_line", every, {"dim_book": spark.createDataFrame([(5,)], "book_key_pk bigint")})
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.check_name: r.violations for r in found.collect()} == {"unique": 0, "foreign_key": 2, "not_null": 1, "domain": 0}
