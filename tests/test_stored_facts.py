@@ -156,6 +156,18 @@ def test_compaction_keeps_rows_and_readers(loader, src):
     assert loader.compact_lines() == 0
 
 
+def test_a_later_load_looks_up_only_the_orders_of_new_lines(spark, src, loader, monkeypatch):
+    dims, looked_up = loader.published_dimensions(), []
+    classify = FCT.classified_lines
+    monkeypatch.setattr(FCT, "classified_lines", lambda s, d: looked_up.append(s["cust_order"]) or classify(s, d))
+    stored = FCT.fact_order_line_build(src.replace(order_line=src["order_line"].where("order_id % 10 > 0")), dims)[0]
+    new, rejects = FCT.fact_order_line_build(src, dims, stored)
+    late = src["order_line"].join(stored, F.col("line_id") == F.col("order_line_bk"), "left_anti")
+    orders = src["cust_order"].join(late, "order_id", "left_semi").select("order_id")
+    assert rows(looked_up[1], "order_id") == rows(orders)
+    assert new.count() + rejects.count() == late.count() > 0
+
+
 def test_foreign_keys_are_checked_without_collecting_a_growing_dimension(spark):
     lines = spark.createDataFrame([(1, 1, 5), (2, 2, 6), (3, 3, 6), (4, 4, None)], "sales_order_pk bigint, order_line_bk bigint, fk_book bigint")
     every = lines.select("*", *[F.lit(1).alias(c) for c in W.required_columns("fact_order_line") if c not in lines.columns])
