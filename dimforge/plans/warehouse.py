@@ -38,7 +38,7 @@ from dimforge.plans.model import (
     conform,
     required_columns,
 )
-from dimforge.plans.runtime import materialize
+from dimforge.plans.runtime import materialize, store_columns
 from dimforge.sources.reader import Sources
 from dimforge.sources.store import TableStore
 
@@ -83,57 +83,45 @@ LINE_REJECTS = "rejects_fact_order_line"
 
 
 def table_violations(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts of one table: rows ``(table_name, check_name, violations)`` for the four checks."""
-    keys = [SURROGATE_KEYS[table]] if table in SURROGATE_KEYS else []
-    unique_parts = []
-    for k in [keys, BUSINESS_KEYS[table]]:
-        if k:
-            dup = df.groupBy(*k).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-            unique_parts.append(dup.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("v")))
-    req = required_columns(table)
-    limits = TEXT_LIMITS.get(table, {})
-    row_checks = df.agg(
+    """Violation counts of one table: rows ``(table_name, check_name, violations)`` for the four checks.
+
+    Rules on single rows, and keys of parents that stay small, are tested in one pass over the table.
+    """
+    req, limits = required_columns(table), TEXT_LIMITS.get(table, {})
+    references = [(col, parent, pcol) for child, col, parent, pcol in WAREHOUSE_REFERENCES if child == table and parent in parents]
+    rows, unknown = df, F.lit(0).cast("bigint")
+    for k, (col, parent, pcol) in enumerate(r for r in references if r[1] in FIXED_SIZE):
+        known = parents[parent].select(F.col(pcol).alias(f"__k{k}")).distinct()
+        rows = rows.join(F.broadcast(known), F.col(col) == F.col(f"__k{k}"), "left")
+        unknown = unknown + F.count_if(F.col(col).isNotNull() & F.col(f"__k{k}").isNull())
+    by_row = rows.agg(
         F.count_if(null_violation(req).isNotNull()).alias("not_null"),
-        (F.count_if(domain_violation(limits).isNotNull()) if limits else F.lit(0)).alias("domain"),
+        (F.count_if(domain_violation(limits).isNotNull()) if limits else F.lit(0).cast("bigint")).alias("domain"),
+        unknown.alias("foreign_key"),
+        F.lit(0).cast("bigint").alias("unique"),
     )
-    fk_parts = []
-    for child, col, parent, pcol in WAREHOUSE_REFERENCES:
-        if child == table and parent in parents:
-            vals, known = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__k")), parents[parent].select(F.col(pcol).alias("__k"))
-            if parent not in FIXED_SIZE:
-                # Each key is looked up once, in a join that sends no growing dimension through the Spark driver.
-                vals, known = vals.groupBy("__k").agg(F.count(F.lit(1)).alias("__n")), known.hint("merge")
-            fk_parts.append(vals.join(known, "__k", "left_anti"))
-    if table in _ROLE_KEYS and "dim_date" in parents and "dim_time" in parents:
-        dates = df.select(F.explode(F.array(*[F.col(d) for d, _ in _ROLE_KEYS[table]])).alias("__k"))
-        times = df.select(F.explode(F.array(*[F.col(t) for _, t in _ROLE_KEYS[table]])).alias("__k"))
-        fk_parts.append(dates.where("__k IS NOT NULL").join(parents["dim_date"].select(F.col("date_sk").alias("__k")), "__k", "left_anti"))
-        fk_parts.append(times.where("__k IS NOT NULL").join(parents["dim_time"].select(F.col("time_sk").alias("__k")), "__k", "left_anti"))
-    spark = df.sparkSession
-    unique = _sum_counts(spark, [p.select(F.col("v").cast("bigint").alias("v")) for p in unique_parts])
-    rows_of = lambda p: F.coalesce(F.sum("__n"), F.lit(0)) if "__n" in p.columns else F.count(F.lit(1))
-    fk = _sum_counts(spark, [p.agg(rows_of(p).cast("bigint").alias("v")) for p in fk_parts])
-    u = unique.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("unique"))
-    f = fk.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("foreign_key"))
-    parts = [
-        u.select(F.lit("unique").alias("check_name"), F.col("unique").alias("violations")),
-        f.select(F.lit("foreign_key").alias("check_name"), F.col("foreign_key").alias("violations")),
-        row_checks.select(F.lit("not_null").alias("check_name"), F.col("not_null").cast("bigint").alias("violations")),
-        row_checks.select(F.lit("domain").alias("check_name"), F.col("domain").cast("bigint").alias("violations")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(table).alias("table_name"), "check_name", "violations")
+    names = ["unique", "foreign_key", "not_null", "domain"]
+    found = by_row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("violations")) for c in names])))
 
+    def add(check: str, counted: DataFrame) -> None:
+        nonlocal found
+        found = found.unionByName(counted.agg(F.sum("__n").alias("violations")).select(F.lit(check).alias("check_name"), "violations"))
 
-def _sum_counts(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], "v bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for k in [[SURROGATE_KEYS[table]] if table in SURROGATE_KEYS else [], BUSINESS_KEYS[table]]:
+        if k:
+            add("unique", df.groupBy(*k).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1"))
+    # Each key is looked up once.
+    values = [(df.select(F.col(col).alias("__k")), parent, pcol) for col, parent, pcol in references if parent not in FIXED_SIZE]
+    if table in _ROLE_KEYS and "dim_date" in parents and "dim_time" in parents:
+        for columns, parent, pcol in zip(zip(*_ROLE_KEYS[table]), ("dim_date", "dim_time"), ("date_sk", "time_sk")):
+            values.append((df.select(F.explode(F.array(*columns)).alias("__k")), parent, pcol))
+    for keys, parent, pcol in values:
+        known = parents[parent].select(F.col(pcol).alias("__k"))
+        # A join by sorting sends no growing dimension through the Spark driver.
+        known = F.broadcast(known) if parent in FIXED_SIZE else known.hint("merge")
+        add("foreign_key", keys.where("__k IS NOT NULL").groupBy("__k").agg(F.count(F.lit(1)).alias("__n")).join(known, "__k", "left_anti"))
+    totals = found.groupBy("check_name").agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
+    return totals.select(F.lit(table).alias("table_name"), "check_name", "violations")
 
 
 def split_quarantine(table: str, rows: DataFrame, hide: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
@@ -255,7 +243,7 @@ class WarehouseLoader:
         table = "fact_order_life_cycle"
         self.create_missing(table)
         stored = self._stored_or_none(table)
-        changed = materialize(FCT.lifecycle_changes(src, dims or self.published_dimensions(), stored))
+        changed = store_columns(FCT.lifecycle_changes(src, dims or self.published_dimensions(), stored))
         self.store.publish(LIFECYCLE_CHANGES, FCT.filled_milestones(changed))
         if len(self.store.parts(table, self.store.current_version(table))) > MOST_CHANGES:
             kept = stored.join(changed.select("order_bk"), "order_bk", "left_anti")
@@ -382,7 +370,8 @@ class WarehouseLoader:
     def run(self, src: Sources) -> DataFrame:
         """The whole load; one row per table with rows published and rows quarantined."""
         dims = self.load_dimensions(src)
-        self.load_facts(src, dims)
+        self.load_lines(src, dims)
+        self.refresh_lifecycle(src, dims)
         return self.summary()
 
     def summary(self) -> DataFrame:
@@ -448,11 +437,18 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_versions(spark: SparkSession, root: str, before: dict[str, int]) -> DataFrame:
-    """Rows added, changed and removed per table between ``before`` versions and the current ones."""
+    """Rows added, changed and removed per table between ``before`` versions and the current ones.
+
+    Where the two versions share files, only keys found in the other files can differ, and only these are compared.
+    """
     store = TableStore(spark, root)
     parts = []
     for t in LOAD_ORDER:
         old, new = read_published(store, t, before[t]), read_published(store, t)
+        apart = store.read_apart(t, WAREHOUSE_SCHEMAS[t], before[t], store.current_version(t))
+        if apart is not None:
+            keys = apart.select(*BUSINESS_KEYS[t])
+            old, new = (rows.join(keys, BUSINESS_KEYS[t], "left_semi") for rows in (old, new))
         parts.append(diff_by_key(old, new, BUSINESS_KEYS[t]).select(F.lit(t).alias("table_name"), "*"))
     out = parts[0]
     for p in parts[1:]:

@@ -88,9 +88,14 @@ class TableStore:
         newest = changes.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(row).select("row.*")
         return base.join(newest.select(*keys), keys, "left_anti").select(*schema.fieldNames()).unionByName(newest)
 
+    def read_apart(self, table: str, schema: StructType, one: int, other: int) -> DataFrame | None:
+        """The rows in folders that belong to only one of two versions, or None if the versions share no folder."""
+        a, b = set(self.parts(table, one)), set(self.parts(table, other))
+        return self._load(table, sorted(a ^ b), schema) if a & b else None
+
     def _load(self, table: str, folders: list[str], schema: StructType | None, where: Column | None = None, keep_version: bool = False) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # the limit lets Spark plan for no rows
         reader = self.spark.read.option("basePath", self.table_path(table))
         df = (reader if schema is None else reader.schema(schema)).parquet(*[f"{self.table_path(table)}/{f}" for f in folders])
         df = df if where is None else df.where(where)

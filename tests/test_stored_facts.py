@@ -7,11 +7,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from dimforge.operators.scd1 import diff_by_key
 from dimforge.plans import dimensions as D
 from dimforge.plans import facts as FCT
 from dimforge.plans import mart
 from dimforge.plans import warehouse as W
 from dimforge.plans.build import DEFAULT_LOAD_TS
+from dimforge.plans.model import BUSINESS_KEYS, LOAD_ORDER
 from dimforge.sources.reader import Sources
 
 LINE_COLUMNS = ["order_line_bk", "order_id_bk", "fk_date", "fk_time", "price", "total_price"]
@@ -174,3 +176,17 @@ def test_foreign_keys_are_checked_without_collecting_a_growing_dimension(spark):
     found = W.table_violations("fact_order_line", every, {"dim_book": spark.createDataFrame([(5,)], "book_key_pk bigint")})
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert {r.check_name: r.violations for r in found.collect()} == {"unique": 0, "foreign_key": 2, "not_null": 1, "domain": 0}
+
+
+def test_versions_are_compared_without_the_files_they_share(spark, src, loader):
+    loader.load_lines(src.replace(order_line=src["order_line"].where("line_id % 3 > 0")))
+    loader.refresh_lifecycle(src.replace(order_history=src["order_history"].where("history_id % 3 > 0")))
+    before = {t: loader.store.current_version(t) for t in LOAD_ORDER}
+    assert W.compare_versions(spark, loader.store.root, before).inputFiles() == []
+    loader.load_lines(src)
+    loader.refresh_lifecycle(src)
+    found = {r.table_name: tuple(r)[1:] for r in W.compare_versions(spark, loader.store.root, before).collect()}
+    for table in LOAD_ORDER:
+        whole = diff_by_key(W.read_published(loader.store, table, before[table]), loader.current(table), BUSINESS_KEYS[table])
+        assert found[table] == tuple(whole.first())
+    assert found["fact_order_line"][0] > 0 and found["fact_order_life_cycle"][1] > 0
