@@ -110,16 +110,16 @@ def table_violations(table: str, df: DataFrame, parents: dict[str, DataFrame]) -
     for k in [[SURROGATE_KEYS[table]] if table in SURROGATE_KEYS else [], BUSINESS_KEYS[table]]:
         if k:
             add("unique", df.groupBy(*k).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1"))
-    # Each key is looked up once.
+    # Each key is looked up once: unlike an anti join, a left join is not moved before the grouping.
     values = [(df.select(F.col(col).alias("__k")), parent, pcol) for col, parent, pcol in references if parent not in FIXED_SIZE]
     if table in _ROLE_KEYS and "dim_date" in parents and "dim_time" in parents:
         for columns, parent, pcol in zip(zip(*_ROLE_KEYS[table]), ("dim_date", "dim_time"), ("date_sk", "time_sk")):
             values.append((df.select(F.explode(F.array(*columns)).alias("__k")), parent, pcol))
     for keys, parent, pcol in values:
-        known = parents[parent].select(F.col(pcol).alias("__k"))
+        known = parents[parent].select(F.col(pcol).alias("__k"), F.lit(True).alias("__known"))
         # A join by sorting sends no growing dimension through the Spark driver.
         known = F.broadcast(known) if parent in FIXED_SIZE else known.hint("merge")
-        add("foreign_key", keys.where("__k IS NOT NULL").groupBy("__k").agg(F.count(F.lit(1)).alias("__n")).join(known, "__k", "left_anti"))
+        add("foreign_key", keys.where("__k IS NOT NULL").groupBy("__k").agg(F.count(F.lit(1)).alias("__n")).join(known, "__k", "left").where("__known IS NULL"))
     totals = found.groupBy("check_name").agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
     return totals.select(F.lit(table).alias("table_name"), "check_name", "violations")
 

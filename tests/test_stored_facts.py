@@ -190,3 +190,11 @@ def test_versions_are_compared_without_the_files_they_share(spark, src, loader):
         whole = diff_by_key(W.read_published(loader.store, table, before[table]), loader.current(table), BUSINESS_KEYS[table])
         assert found[table] == tuple(whole.first())
     assert found["fact_order_line"][0] > 0 and found["fact_order_life_cycle"][1] > 0
+
+
+def test_foreign_keys_are_grouped_before_they_are_looked_up(spark):
+    lines = spark.range(6).select(*[(F.col("id") % 3).alias(c) for c in W.required_columns("fact_order_line")])
+    found = W.table_violations("fact_order_line", lines, {"dim_book": spark.range(2).withColumnRenamed("id", "book_key_pk")})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [__k" in plan[plan.rindex("Join") :]
+    assert {r.check_name: r.violations for r in found.collect()}["foreign_key"] == 2
